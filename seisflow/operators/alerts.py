@@ -22,11 +22,12 @@ def alerting_rows(rows: DataFrame, feeds: DataFrame, value_col: str = "magnitude
                 .drop("_threshold"))
 
 
-def alert_lines(rows: DataFrame, value_col: str = "magnitude") -> DataFrame:
-    """One line per alerting row: id, feed_id, payload_id, pos, line."""
+def alert_lines(rows: DataFrame, value_col: str = "magnitude", extra: tuple[str, ...] = ()) -> DataFrame:
+    """One line per alerting row: id, feed_id, payload_id, pos, line (and ``extra``)."""
     return rows.select(
         "id", "feed_id", "payload_id", "pos",
         alert_line(F.col("utc_time"), F.col("reference"), number_text(F.col(value_col))).alias("line"),
+        *extra,
     )
 
 

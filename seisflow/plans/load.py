@@ -84,7 +84,7 @@ def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = No
                                 | (F.col("utc_time") > F.timestamp_micros(F.col("_mark"))))
                          .withColumn("_part", part.label))
     keep = ("feed_id", "payload_id", "pos", "magnitude_raw", "threshold", "_part", "_part_order", "_mark")
-    if part is not None:
+    if part is not None and part.column not in keep:
         keep = keep + (part.column,)
     return conformed(fresh, keep=keep)
 
@@ -97,12 +97,19 @@ def quarantine_rows(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
              .dropDuplicates(["payload_id"]))
 
 
-def alert_messages(rows: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Per feed with alerting rows: alert_message's columns."""
-    alerting = alerting_rows(
-        rows.select("id", "feed_id", "payload_id", "pos", "utc_time", "reference",
-                    F.col("magnitude_raw").alias("magnitude")), feeds)
-    return alert_message(alert_digest(alert_lines(alerting)), feeds)
+def alert_messages(rows: DataFrame, feeds: DataFrame, by_part: bool = False) -> DataFrame:
+    """Per feed with alerting rows (per part and feed with ``by_part``): alert_message's
+    columns, plus ``_part`` with ``by_part``."""
+    cols = ["id", "feed_id", "payload_id", "pos", "utc_time", "reference",
+            F.col("magnitude_raw").alias("magnitude")]
+    if by_part:
+        cols.append("_part")
+    alerting = alerting_rows(rows.select(*cols), feeds)
+    if by_part:
+        digest = alert_digest(alert_lines(alerting, extra=("_part",)), ("_part", "feed_id"))
+    else:
+        digest = alert_digest(alert_lines(alerting))
+    return alert_message(digest, feeds)
 
 
 class Loader:
@@ -141,41 +148,47 @@ class Loader:
         self.log.record(load_id, WHOLE_LOAD, STAGED, mark)
         return staged
 
-    def finish(self, load_id: str) -> DataFrame:
+    def finish(self, load_id: str, one_write: bool = False) -> DataFrame:
         """Append and alert every part of a staged load not yet done, in part order.
 
+        With ``one_write`` all remaining parts go to the table in a single append
+        and their messages in a single outbox write (a micro-batch is one unit);
+        otherwise each part is appended, alerted and marked done before the next.
         Returns the rows this call appended.
         """
         staged = self.staged(load_id)
         steps = self.log.steps(load_id)
         parts = (staged.groupBy("_part", "_part_order")
-                       .agg(F.min("_mark").alias("_mark"),
-                            F.count(F.lit(1)).alias("n"))
+                       .agg(F.min("_mark").alias("_mark"))
                        .orderBy("_part_order").collect())
-        alerting_parts = {r[0] for r in alerting_rows(
-            staged.select("feed_id", "_part", F.col("magnitude_raw").alias("magnitude")), self.feeds)
-            .select("_part").distinct().collect()}
-        appended: list[DataFrame] = []
-        for p in parts:
-            name = p["_part"]
-            done = steps.get(safe_name(name), set())
-            if DONE in done:
-                continue
-            rows = staged.where(F.col("_part") == F.lit(name))
-            if APPENDING in done:
-                # A previous attempt stopped during this append: add only what is missing.
-                present = self.table.newer_rows(p["_mark"]).select("id", "utc_time")
-                path = f"{self._load_dir(load_id)}/resumed/{safe_name(name)}"
-                rows.join(present, ["id", "utc_time"], "left_anti").write.mode("overwrite").parquet(path)
-                to_add = self.spark.read.parquet(path)
-            else:
-                to_add = rows
-            self.log.record(load_id, name, APPENDING, p["_mark"])
-            self.table.append(to_add)
-            appended.append(to_add)
-            if name in alerting_parts:
-                self.outbox.write_once(alert_messages(rows, self.feeds), self.outbox_id(load_id, name))
-            self.log.record(load_id, name, DONE, p["_mark"])
+        todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
+        if one_write and todo:
+            names = [p["_part"] for p in todo]
+            marks = [p["_mark"] for p in todo if p["_mark"] is not None]
+            first_mark = min(marks) if len(marks) == len(todo) else None
+            rows = staged.where(F.col("_part").isin(names))
+            resuming = any(APPENDING in steps.get(safe_name(n), set()) for n in names)
+            for n in names:
+                self.log.record(load_id, n, APPENDING, first_mark)
+            added = self._append(load_id, "batch", rows, first_mark, resuming)
+            self._alert(load_id, rows)
+            for n in names:
+                self.log.record(load_id, n, DONE, first_mark)
+            appended = [added]
+        else:
+            alerting_parts = {r[0] for r in alerting_rows(
+                staged.select("feed_id", "_part", F.col("magnitude_raw").alias("magnitude")), self.feeds)
+                .select("_part").distinct().collect()}
+            appended = []
+            for p in todo:
+                name = p["_part"]
+                rows = staged.where(F.col("_part") == F.lit(name))
+                resuming = APPENDING in steps.get(safe_name(name), set())
+                self.log.record(load_id, name, APPENDING, p["_mark"])
+                appended.append(self._append(load_id, name, rows, p["_mark"], resuming))
+                if name in alerting_parts:
+                    self._alert(load_id, rows)
+                self.log.record(load_id, name, DONE, p["_mark"])
         self.log.record(load_id, WHOLE_LOAD, DONE, None)
         if not appended:
             return staged.limit(0)
@@ -184,12 +197,30 @@ class Loader:
             out = out.unionByName(more)
         return out
 
+    def _append(self, load_id: str, name: str, rows: DataFrame, mark: int | None,
+                resuming: bool) -> DataFrame:
+        if resuming:
+            # A previous attempt stopped during this append: add only what is missing.
+            present = self.table.newer_rows(mark).select("id", "utc_time")
+            path = f"{self._load_dir(load_id)}/resumed/{safe_name(name)}"
+            rows.join(present, ["id", "utc_time"], "left_anti").write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path)
+        self.table.append(rows)
+        return rows
+
+    def _alert(self, load_id: str, rows: DataFrame) -> None:
+        msgs = alert_messages(rows, self.feeds, by_part=True)
+        msgs = msgs.withColumn("load_id", self._outbox_id_col(load_id))
+        self.outbox.write_once(msgs)
+
     @staticmethod
-    def outbox_id(load_id: str, part: str) -> str:
-        return load_id if part == WHOLE_LOAD else f"{load_id}/{part}"
+    def _outbox_id_col(load_id: str) -> Column:
+        return F.when(F.col("_part") == F.lit(WHOLE_LOAD), F.lit(load_id)).otherwise(
+            F.concat(F.lit(load_id + "/"), F.col("_part")))
 
     def run(self, load_id: str, payloads: DataFrame, part: Part | None = None,
-            keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold")) -> DataFrame:
+            keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
+            one_write: bool = False) -> DataFrame:
         """Stage (unless already staged) and finish a load; returns all its staged rows."""
         steps = self.log.steps(load_id).get(WHOLE_LOAD, set())
         if FAILED in steps and STAGED not in steps:
@@ -197,7 +228,7 @@ class Loader:
         if STAGED not in steps:
             self.stage(load_id, payloads, part, keep)
         if DONE not in steps:
-            self.finish(load_id)
+            self.finish(load_id, one_write=one_write)
         return self.staged(load_id)
 
 
