@@ -26,13 +26,16 @@ from seisflow.sources.payloads import (classify_payloads, envelope_keys, explode
 
 
 def landed_records(payloads: DataFrame, feeds: DataFrame,
-                   keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold")) -> DataFrame:
+                   keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
+                   classified: DataFrame | None = None) -> DataFrame:
     """Typed records of accepted payloads, with ``missing`` keys and ``complete``.
 
     Copies of a payload (landed twice) both appear; the first-seen rule makes
-    them tie, and they collapse there.
+    them tie, and they collapse there. ``classified`` reuses payloads already
+    parsed by ``classify_payloads``.
     """
-    classified = classify_payloads(payloads, feeds, envelope_keys(feeds))
+    if classified is None:
+        classified = classify_payloads(payloads, feeds, envelope_keys(feeds))
     recs = with_typed_fields(explode_records(classified, keep=keep))
     return recs.withColumn("complete", F.size("missing") == 0)
 
@@ -53,7 +56,7 @@ def with_event_time(df: DataFrame, patterns: Sequence[str], strict: bool = True)
 
 def checked_winners(payloads: DataFrame, feeds: DataFrame, group_cols: Sequence[str] = (),
                     keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
-                    strict: bool = True) -> DataFrame:
+                    strict: bool = True, classified: DataFrame | None = None) -> DataFrame:
     """First-seen records with their parsed time and ``complete`` flag."""
-    recs = landed_records(payloads, feeds, keep=keep)
+    recs = landed_records(payloads, feeds, keep=keep, classified=classified)
     return with_event_time(first_seen(recs, group_cols), time_patterns(feeds), strict=strict)

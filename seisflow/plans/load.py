@@ -39,6 +39,7 @@ from seisflow.sinks.outbox import Outbox
 from seisflow.sources.payloads import classify_payloads, envelope_keys
 
 WHOLE_LOAD = "all"
+BATCH = "batch"
 
 
 class LoadRejected(ValueError):
@@ -89,9 +90,9 @@ def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = No
     return conformed(fresh, keep=keep)
 
 
-def quarantine_rows(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
+def quarantine_rows(payloads: DataFrame, feeds: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Rejected payloads, one row per payload_id: payload_id, feed_id, status, reason."""
-    c = classify_payloads(payloads, feeds, envelope_keys(feeds))
+    c = classify_payloads(payloads, feeds, envelope_keys(feeds)) if classified is None else classified
     return (c.where(F.col("reason").isNotNull())
              .select("payload_id", "feed_id", "status", "reason")
              .dropDuplicates(["payload_id"]))
@@ -135,11 +136,17 @@ class Loader:
         """Work out and write the load's new rows; fail before any append if one is invalid."""
         mark = self.table.mark_micros()
         group_cols = [part.column] if part is not None else []
-        winners = checked_winners(payloads, self.feeds, group_cols=group_cols, keep=keep)
-        rows = new_rows(winners, mark, part)
-        d = self._load_dir(load_id)
-        quarantine_rows(payloads, self.feeds).write.mode("overwrite").parquet(d + "/quarantine")
-        rows.write.mode("overwrite").parquet(d + "/rows")
+        # Parsed once, used for the quarantine and the rows; lost blocks are recomputed.
+        classified = classify_payloads(payloads, self.feeds, envelope_keys(self.feeds)).persist()
+        try:
+            winners = checked_winners(payloads, self.feeds, group_cols=group_cols, keep=keep,
+                                      classified=classified)
+            rows = new_rows(winners, mark, part)
+            d = self._load_dir(load_id)
+            quarantine_rows(payloads, self.feeds, classified).write.mode("overwrite").parquet(d + "/quarantine")
+            rows.write.mode("overwrite").parquet(d + "/rows")
+        finally:
+            classified.unpersist()
         staged = self.staged(load_id)
         bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
         if bad is not None:
@@ -159,21 +166,21 @@ class Loader:
         staged = self.staged(load_id)
         steps = self.log.steps(load_id)
         parts = (staged.groupBy("_part", "_part_order")
-                       .agg(F.min("_mark").alias("_mark"))
+                       .agg(F.min("_mark").alias("_mark"), F.count(F.lit(1)).alias("n"))
                        .orderBy("_part_order").collect())
+        if DONE in steps.get(WHOLE_LOAD, set()):
+            return staged.limit(0)
         todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
         if one_write and todo:
             names = [p["_part"] for p in todo]
             marks = [p["_mark"] for p in todo if p["_mark"] is not None]
             first_mark = min(marks) if len(marks) == len(todo) else None
             rows = staged.where(F.col("_part").isin(names))
-            resuming = any(APPENDING in steps.get(safe_name(n), set()) for n in names)
-            for n in names:
-                self.log.record(load_id, n, APPENDING, first_mark)
-            added = self._append(load_id, "batch", rows, first_mark, resuming)
-            self._alert(load_id, rows)
-            for n in names:
-                self.log.record(load_id, n, DONE, first_mark)
+            # The parts go in as one unit, recorded under one marker.
+            resuming = APPENDING in steps.get(BATCH, set())
+            self.log.record(load_id, BATCH, APPENDING, first_mark)
+            added = self._append(load_id, BATCH, rows, first_mark, resuming)
+            self._alert(load_id, rows, resuming)
             appended = [added]
         else:
             alerting_parts = {r[0] for r in alerting_rows(
@@ -185,9 +192,9 @@ class Loader:
                 rows = staged.where(F.col("_part") == F.lit(name))
                 resuming = APPENDING in steps.get(safe_name(name), set())
                 self.log.record(load_id, name, APPENDING, p["_mark"])
-                appended.append(self._append(load_id, name, rows, p["_mark"], resuming))
+                appended.append(self._append(load_id, name, rows, p["_mark"], resuming, p["n"]))
                 if name in alerting_parts:
-                    self._alert(load_id, rows)
+                    self._alert(load_id, rows, resuming)
                 self.log.record(load_id, name, DONE, p["_mark"])
         self.log.record(load_id, WHOLE_LOAD, DONE, None)
         if not appended:
@@ -198,20 +205,22 @@ class Loader:
         return out
 
     def _append(self, load_id: str, name: str, rows: DataFrame, mark: int | None,
-                resuming: bool) -> DataFrame:
+                resuming: bool, n_rows: int | None = None) -> DataFrame:
         if resuming:
             # A previous attempt stopped during this append: add only what is missing.
             present = self.table.newer_rows(mark).select("id", "utc_time")
             path = f"{self._load_dir(load_id)}/resumed/{safe_name(name)}"
             rows.join(present, ["id", "utc_time"], "left_anti").write.mode("overwrite").parquet(path)
             rows = self.spark.read.parquet(path)
-        self.table.append(rows)
+            n_rows = None
+        self.table.append(rows, n_rows)
         return rows
 
-    def _alert(self, load_id: str, rows: DataFrame) -> None:
+    def _alert(self, load_id: str, rows: DataFrame, resuming: bool) -> None:
         msgs = alert_messages(rows, self.feeds, by_part=True)
         msgs = msgs.withColumn("load_id", self._outbox_id_col(load_id))
-        self.outbox.write_once(msgs)
+        # Only a part that was started before can already have outbox rows.
+        self.outbox.write_once(msgs, check_written=resuming)
 
     @staticmethod
     def _outbox_id_col(load_id: str) -> Column:

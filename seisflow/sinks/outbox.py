@@ -34,17 +34,18 @@ class Outbox:
     def for_load(self, load_id: str) -> DataFrame:
         return self.read().where(F.col("load_id") == F.lit(load_id))
 
-    def write_once(self, messages: DataFrame, load_id: str | None = None) -> None:
+    def write_once(self, messages: DataFrame, load_id: str | None = None, check_written: bool = True) -> None:
         """Append the messages whose (load_id, feed_id) is not in the outbox yet.
 
         ``messages`` holds alert_message's columns, and ``load_id`` unless given.
         Rewriting a load, in full or after a partial write, adds only what is
-        missing; rows of other loads are untouched.
+        missing; rows of other loads are untouched. ``check_written=False`` skips
+        the lookup when the caller knows the load has written nothing yet.
         """
         if load_id is not None:
             messages = messages.withColumn("load_id", F.lit(load_id))
         msgs = messages.select(*[F.col(f.name).cast(f.dataType) for f in OUTBOX_SCHEMA.fields])
-        if files.exists(self.spark, self.path):
+        if check_written and files.exists(self.spark, self.path):
             load_ids = msgs.select("load_id").distinct()
             written = self.read().join(load_ids, "load_id", "left_semi").select("load_id", "feed_id")
             msgs = msgs.join(written, ["load_id", "feed_id"], "left_anti")

@@ -39,7 +39,13 @@ def time_patterns(feeds: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def _normalise_value(v: Column) -> Column:
+def value_text(v: Column) -> Column:
+    """A record value as text, with NaN and infinities unquoted.
+
+    Parsed maps keep non-finite numbers as the reader wrote them ('"NaN"');
+    rebuilding every map to fix that costs more than the parse, so values are
+    fixed where they are read.
+    """
     expr = None
     for quoted, plain in _QUOTED_NON_FINITE.items():
         expr = (F.when(v == F.lit(quoted), F.lit(plain)) if expr is None
@@ -47,6 +53,35 @@ def _normalise_value(v: Column) -> Column:
     return expr.otherwise(v)
 
 
+def record_value(record: Column, key: str | Column) -> Column:
+    """The text of ``key`` in a parsed record (null when absent or JSON null)."""
+    k = F.lit(key) if isinstance(key, str) else key
+    return value_text(F.element_at(record, k))
+
+
+def is_missing_value(raw: Column) -> Column:
+    """Null, absent or NaN, from a raw parsed value."""
+    return F.coalesce(raw, F.lit("NaN")).isin("NaN", '"NaN"')
+
+
+def normalised_record(record: Column) -> Column:
+    """The record map with every value as ``value_text`` gives it."""
+    return F.transform_values(record, lambda k, v: value_text(v))
+
+
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread landed rows over all cores when the files give fewer splits than that.
+
+    JSON parsing is the costly step of every landing job. A landing zone of many
+    files already arrives in many splits and is left alone; a few large,
+    unsplittable files are dealt round-robin before parsing.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Parse every landed row and decide whether the load accepts it.
 
@@ -54,8 +89,9 @@ def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | N
     ``time_pattern`` and ``threshold``, ``reason`` (null when accepted, else
     'bad status', 'not json' or 'no envelope', the first that applies) and
     ``records``, the envelope array as ``array<map<string,string>>`` (null unless
-    accepted). Values are text: strings decoded, numbers as decimal text, NaN as
-    'NaN', JSON null as a null value; absent keys are absent from the map.
+    accepted). Values are text: strings decoded, numbers as decimal text, JSON
+    null as a null value; absent keys are absent from the map. Read values with
+    ``record_value``, which also unquotes NaN and infinities.
     """
     keys = envelope_keys(feeds) if keys is None else keys
     schema = T.StructType([T.StructField(k, T.ArrayType(RECORD_TYPE)) for k in keys]
@@ -64,6 +100,8 @@ def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | N
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
         "allowNonNumericNumbers": "true"})
     cfg = feeds.select("feed_id", "envelope_key", "time_pattern", "threshold")
+    if not payloads.isStreaming:
+        payloads = spread_for_parsing(payloads)
     joined = payloads.join(cfg, "feed_id", "left").withColumn("_parsed", parsed)
 
     envelope = None
@@ -81,11 +119,9 @@ def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | N
                .when(clean_parse & F.col("_envelope").isNotNull(), F.lit(None).cast("string"))
                .when(is_object, F.lit(REASON_NO_ENVELOPE))
                .otherwise(F.lit(REASON_NOT_JSON)))
-    records = F.transform(F.col("_envelope"),
-                          lambda r: F.transform_values(r, lambda k, v: _normalise_value(v)))
     return (joined.withColumn("_envelope", envelope)
                   .withColumn("reason", reason)
-                  .withColumn("records", F.when(F.col("reason").isNull(), records))
+                  .withColumn("records", F.when(F.col("reason").isNull(), F.col("_envelope")))
                   .drop("_parsed", "_envelope", "body"))
 
 
@@ -98,7 +134,7 @@ def payload_keys(records: Column) -> Column:
 def missing_keys(record: Column, keys: Column) -> Column:
     """Keys of the payload's union that ``record`` lacks or holds as null or NaN,
     plus utc_time when it is the empty string; sorted by byte order."""
-    absent = F.filter(keys, lambda k: F.coalesce(F.element_at(record, k), F.lit("NaN")) == F.lit("NaN"))
+    absent = F.filter(keys, lambda k: is_missing_value(F.element_at(record, k)))
     empty_time = F.when(F.element_at(record, F.lit("utc_time")) == F.lit(""),
                         F.array(F.lit("utc_time"))).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_union(absent, empty_time))
@@ -133,9 +169,9 @@ def typed_fields(record: Column) -> dict[str, Column]:
     for f in INTEGER_FIELDS:
         out[f] = F.element_at(record, F.lit(f)).try_cast("bigint")
     for f in TEXT_FIELDS:
-        out[f] = F.element_at(record, F.lit(f))
+        out[f] = record_value(record, f)
     for f in DOUBLE_FIELDS:
-        d = F.element_at(record, F.lit(f)).try_cast("double")
+        d = record_value(record, f).try_cast("double")
         out[f] = F.when(~F.isnan(d), d)
     return out
 
