@@ -34,7 +34,11 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-PAYLOAD_PART = Part("payload_id", F.col("payload_id"), F.col("payload_id").cast("string"))
+
+
+def payload_part() -> Part:
+    """Split a micro-batch's load by payload, in payload_id order."""
+    return Part("payload_id", F.col("payload_id"), F.col("payload_id").cast("string"))
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
@@ -70,7 +74,7 @@ class StreamLoad:
         if seen is not None:
             earlier = seen.where(F.col("batch_id") < F.lit(batch_id)).select("payload_id")
             fresh = batch.join(earlier, "payload_id", "left_anti")
-        self.loader.run(self.load_id(batch_id), fresh, PAYLOAD_PART, one_write=True)
+        self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True)
         (fresh.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
               .write.mode("overwrite").parquet(f"{self.processed_dir}/batch={batch_id:09d}"))
 
