@@ -178,3 +178,43 @@ def magnitude_quantiles(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def approx_magnitude_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return magnitude_quantiles(*_landing(spark, base_dir))
+
+
+def flat_landing_stats(records: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per line-delivered feed: polls, distinct records, rows landed twice, distinct ids.
+
+    A landed record is identified by (payload_id, pos); rows equal in those are
+    copies. Every count is an aggregate with a map-side step.
+    """
+    per_row = (records.groupBy("feed_id", "payload_id", "pos")
+                      .agg(F.count(F.lit(1)).alias("copies"), F.first("id").alias("id")))
+    stats = per_row.groupBy("feed_id").agg(
+        F.countDistinct("payload_id").alias("n_payloads"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.col("copies") - 1).alias("n_repeated_rows"),
+        F.countDistinct("id").alias("n_distinct_ids"))
+    lines = feeds.where(F.col("delivery") == F.lit("lines")).select("feed_id")
+    zero = F.lit(0).cast("bigint")
+    return (lines.join(stats, "feed_id", "left")
+                 .select("feed_id", *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
+                                      for c in ("n_payloads", "n_records", "n_repeated_rows",
+                                                "n_distinct_ids")]))
+
+
+def lines_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the line-delivered feeds landed: the flat counterpart of feed_health."""
+    prepare_session(spark)
+    return flat_landing_stats(read_table(spark, base_dir, "feed_records"), read_feeds(spark, base_dir))
+
+
+LINES_FEED_HEALTH_SQL = """
+WITH per_row AS (SELECT feed_id, payload_id, pos, count(*) AS copies, any_value(id) AS id
+                 FROM feed_records GROUP BY feed_id, payload_id, pos),
+s AS (SELECT feed_id, count(DISTINCT payload_id) AS n_payloads, count(*) AS n_records,
+             sum(copies - 1) AS n_repeated_rows, count(DISTINCT id) AS n_distinct_ids
+      FROM per_row GROUP BY feed_id)
+SELECT f.feed_id, coalesce(s.n_payloads, 0)::BIGINT AS n_payloads, coalesce(s.n_records, 0)::BIGINT AS n_records,
+       coalesce(s.n_repeated_rows, 0)::BIGINT AS n_repeated_rows,
+       coalesce(s.n_distinct_ids, 0)::BIGINT AS n_distinct_ids
+FROM feeds f LEFT JOIN s USING (feed_id) WHERE f.delivery = 'lines'
+"""

@@ -8,7 +8,7 @@ import decimal
 import duckdb
 import pytest
 
-from seisflow.operators import stored
+from seisflow.operators import monitoring, stored
 from seisflow.plans import flat
 
 CASES = {
@@ -31,6 +31,7 @@ CASES = {
     "strongest_events": (stored.strongest_events, stored.STRONGEST_EVENTS_SQL),
     "daily_summary": (stored.daily_summary, stored.DAILY_SUMMARY_SQL),
     "stored_alert_digest_by_day": (stored.stored_alert_digest_by_day, stored.STORED_ALERT_DIGEST_BY_DAY_SQL),
+    "lines_feed_health": (monitoring.lines_feed_health, monitoring.LINES_FEED_HEALTH_SQL),
 }
 
 
