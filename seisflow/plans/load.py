@@ -129,7 +129,8 @@ class Loader:
         return f"{self.table.state_dir}/loads/{safe_name(load_id)}"
 
     def staged(self, load_id: str) -> DataFrame:
-        return self.spark.read.parquet(self._load_dir(load_id) + "/rows")
+        rows = self.log.details(load_id, WHOLE_LOAD, STAGED)["rows"]
+        return self.spark.read.parquet(f"{self._load_dir(load_id)}/{rows}")
 
     def stage(self, load_id: str, payloads: DataFrame, part: Part | None = None,
               keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold")) -> DataFrame:
@@ -142,17 +143,20 @@ class Loader:
             winners = checked_winners(payloads, self.feeds, group_cols=group_cols, keep=keep,
                                       classified=classified)
             rows = new_rows(winners, mark, part)
+            # Every attempt stages into its own folder; the marker names the one that counts.
             d = self._load_dir(load_id)
-            quarantine_rows(payloads, self.feeds, classified).write.mode("overwrite").parquet(d + "/quarantine")
-            rows.write.mode("overwrite").parquet(d + "/rows")
+            attempt = uuid.uuid4().hex[:12]
+            quarantine_rows(payloads, self.feeds, classified).write.parquet(f"{d}/quarantine-{attempt}")
+            rows.write.parquet(f"{d}/rows-{attempt}")
         finally:
             classified.unpersist()
-        staged = self.staged(load_id)
+        staged = self.spark.read.parquet(f"{d}/rows-{attempt}")
         bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
         if bad is not None:
-            self.log.record(load_id, WHOLE_LOAD, FAILED, mark)
+            self.log.record(load_id, WHOLE_LOAD, FAILED, mark, rows=f"rows-{attempt}")
             raise LoadRejected(f"load {load_id}: event {bad['id']} fails the stored types: {bad['error']}")
-        self.log.record(load_id, WHOLE_LOAD, STAGED, mark)
+        self.log.record(load_id, WHOLE_LOAD, STAGED, mark, rows=f"rows-{attempt}",
+                        quarantine=f"quarantine-{attempt}")
         return staged
 
     def finish(self, load_id: str, one_write: bool = False) -> DataFrame:
@@ -209,8 +213,8 @@ class Loader:
         if resuming:
             # A previous attempt stopped during this append: add only what is missing.
             present = self.table.newer_rows(mark).select("id", "utc_time")
-            path = f"{self._load_dir(load_id)}/resumed/{safe_name(name)}"
-            rows.join(present, ["id", "utc_time"], "left_anti").write.mode("overwrite").parquet(path)
+            path = f"{self._load_dir(load_id)}/resumed-{safe_name(name)}-{uuid.uuid4().hex[:12]}"
+            rows.join(present, ["id", "utc_time"], "left_anti").write.parquet(path)
             rows = self.spark.read.parquet(path)
             n_rows = None
         self.table.append(rows, n_rows)
@@ -280,7 +284,7 @@ def reload_event_table(spark: SparkSession, payloads: DataFrame, feeds: DataFram
     winners = checked_winners(payloads, feeds)
     rows = new_rows(winners, None)
     stage_dir = f"{table.state_dir}/reloads/{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(stage_dir)
+    rows.write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
     bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
     if bad is not None:

@@ -28,7 +28,7 @@ def warehouse_load(spark: SparkSession, payloads: DataFrame, feeds: DataFrame, w
     mark = warehouse.mark_micros()
     rows = new_rows(checked_winners(payloads, feeds), mark)
     path = f"{staging_dir}/{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     staged = spark.read.parquet(path)
     bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
     if bad is not None:

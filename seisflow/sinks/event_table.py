@@ -4,7 +4,8 @@ in time order within each partition.
 It is a Parquet folder ``<path>/event_date=YYYY-MM-DD/``. Appends are one Spark
 write each, so a failed append commits no file. A full replacement is written
 beside the table and swapped in only after it succeeds, so a failure leaves the
-old contents in place.
+old contents in place; the replaced contents are kept beside the table
+(``<path>.old-<token>``) for the operator to archive or remove.
 """
 
 from __future__ import annotations
@@ -93,12 +94,9 @@ class EventTable:
         (self.laid_out(df).write.mode("errorifexists")
              .partitionBy(PARTITION_COLUMN).parquet(staged))
         retired = f"{self.path}.old-{token}"
-        had_old = self.exists()
-        if had_old:
+        if self.exists():
             files.rename(self.spark, self.path, retired)
         files.rename(self.spark, staged, self.path)
-        if had_old:
-            files.delete_own(self.spark, retired)
 
     def mark_micros(self) -> int | None:
         """Latest stored utc_time as epoch micros, reading only the newest day.

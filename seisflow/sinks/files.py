@@ -24,19 +24,20 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same job."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file holding ``text``; False when it already exists.
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+    Files are never replaced: creating an existing marker is a no-op.
+    """
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,13 @@
 """Per-load progress markers, so a stopped load can be finished exactly once.
 
 Each step of a load writes one small marker file ``<state>/log/<load>/<part>.<step>``
-holding the mark the load used. Creating a file is atomic, and markers are only
-ever added, never rewritten.
+holding the mark the load used and, for a staged load, the folder of its staged
+rows. Creating a file is atomic, and markers are only ever added, never rewritten.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,10 @@ class LoadLog:
     def _dir(self, load_id: str) -> str:
         return f"{self.root}/{safe_name(load_id)}"
 
-    def record(self, load_id: str, part: str, step: str, mark_micros: int | None) -> None:
-        files.write_text(self.spark, f"{self._dir(load_id)}/{safe_name(part)}.{step}",
-                         "" if mark_micros is None else str(mark_micros))
+    def record(self, load_id: str, part: str, step: str, mark_micros: int | None,
+               **details: str) -> None:
+        files.create_text(self.spark, f"{self._dir(load_id)}/{safe_name(part)}.{step}",
+                          json.dumps({"mark": mark_micros, **details}))
 
     def steps(self, load_id: str) -> dict[str, set[str]]:
         """part -> steps recorded for it."""
@@ -46,6 +48,8 @@ class LoadLog:
             out.setdefault(part, set()).add(step)
         return out
 
+    def details(self, load_id: str, part: str, step: str = STAGED) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self._dir(load_id)}/{safe_name(part)}.{step}"))
+
     def mark(self, load_id: str, part: str, step: str = STAGED) -> int | None:
-        text = files.read_text(self.spark, f"{self._dir(load_id)}/{safe_name(part)}.{step}")
-        return int(text) if text else None
+        return self.details(load_id, part, step)["mark"]

@@ -16,20 +16,29 @@ complete result to a table after every batch; the statistics are their join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.session import prepare_session
+from seisflow.sinks import files
 from seisflow.sources.payloads import classify_payloads, envelope_keys
 from seisflow.streaming.load import landed_stream
 
 
-def _overwrite(path: str):
+def _snapshot(path: str):
+    """Write each batch's complete result to its own folder; the last one is current."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.parquet(f"{path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
     return write
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    last = sorted(n for n in files.list_names(spark, path) if n.startswith("batch="))[-1]
+    return spark.read.parquet(f"{path}/{last}")
+
+
 def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame, state_dir: str,
                        glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Run both statistics streams over what has landed, then stop; returns per feed
@@ -60,14 +69,14 @@ def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame,
     out_ids = f"{state_dir}/id_stats"
     for name, agg, out in (("payloads", payload_stats, out_payloads), ("ids", id_stats, out_ids)):
         q = (agg.writeStream.outputMode("complete")
-                .foreachBatch(_overwrite(out))
+                .foreachBatch(_snapshot(out))
                 .option("checkpointLocation", f"{state_dir}/checkpoint-{name}")
                 .trigger(availableNow=True)
                 .start())
         q.awaitTermination()
 
-    p = spark.read.parquet(out_payloads)
-    i = spark.read.parquet(out_ids)
+    p = _latest(spark, out_payloads)
+    i = _latest(spark, out_ids)
     zero = F.lit(0).cast("bigint")
     return (p.join(i, "feed_id", "left")
              .select("feed_id", *[F.coalesce(F.col(n).cast("bigint"), zero).alias(n)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seisflow.config import EVENT_COLUMNS, LoadSettings
-from seisflow.plans.load import Loader, Part, safe_name
+from seisflow.plans.load import WHOLE_LOAD, Loader, Part, safe_name
+from seisflow.sinks.load_log import STAGED
 from seisflow.session import prepare_session
 from seisflow.sinks import files
 from seisflow.sinks.event_table import EventTable
@@ -76,13 +77,20 @@ class StreamLoad:
             fresh = batch.join(earlier, "payload_id", "left_anti")
         self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True)
         (fresh.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{self.processed_dir}/batch={batch_id:09d}"))
+              .write.mode("append").parquet(self.processed_dir))
 
     def appended(self) -> DataFrame:
         """Every row the stream's loads appended, with the payload that brought it."""
-        pattern = f"{self.loader.table.state_dir}/loads/{safe_name(self.name)}-batch-*/rows"
-        rows = self.spark.read.parquet(pattern)
-        return rows.select(*EVENT_COLUMNS, "payload_id")
+        prefix = f"{safe_name(self.name)}-batch-"
+        paths = []
+        for name in files.list_names(self.spark, f"{self.loader.table.state_dir}/loads"):
+            if name.startswith(prefix) and STAGED in self.loader.log.steps(name).get(WHOLE_LOAD, set()):
+                rows = self.loader.log.details(name, WHOLE_LOAD)["rows"]
+                paths.append(f"{self.loader.table.state_dir}/loads/{name}/{rows}")
+        if not paths:
+            return self.spark.createDataFrame([], self.loader.table.read().schema).select(
+                *EVENT_COLUMNS, F.lit(None).cast("bigint").alias("payload_id"))
+        return self.spark.read.parquet(*paths).select(*EVENT_COLUMNS, "payload_id")
 
 
 def stream_load(spark: SparkSession, landing_dir: str, table: EventTable, outbox: Outbox,
