@@ -169,24 +169,27 @@ class Loader:
         """
         staged = self.staged(load_id)
         steps = self.log.steps(load_id)
-        parts = (staged.groupBy("_part", "_part_order")
-                       .agg(F.min("_mark").alias("_mark"), F.count(F.lit(1)).alias("n"))
-                       .orderBy("_part_order").collect())
         if DONE in steps.get(WHOLE_LOAD, set()):
             return staged.limit(0)
-        todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
-        if one_write and todo:
-            names = [p["_part"] for p in todo]
-            marks = [p["_mark"] for p in todo if p["_mark"] is not None]
-            first_mark = min(marks) if len(marks) == len(todo) else None
-            rows = staged.where(F.col("_part").isin(names))
-            # The parts go in as one unit, recorded under one marker.
+        if one_write:
+            # All parts go in as one unit, recorded under one marker; only the
+            # earliest mark is needed, so no list of parts reaches the driver.
+            first = staged.agg(F.count(F.lit(1)).alias("n"), F.count("_mark").alias("marked"),
+                               F.min("_mark").alias("mark")).first()
+            first_mark = first["mark"] if first["n"] == first["marked"] else None
             resuming = APPENDING in steps.get(BATCH, set())
-            self.log.record(load_id, BATCH, APPENDING, first_mark)
-            added = self._append(load_id, BATCH, rows, first_mark, resuming)
-            self._alert(load_id, rows, resuming)
-            appended = [added]
+            appended = []
+            if first["n"] > 0:
+                self.log.record(load_id, BATCH, APPENDING, first_mark)
+                appended.append(self._append(load_id, BATCH, staged, first_mark, resuming, first["n"]))
+                self._alert(load_id, staged, resuming)
+            self.log.record(load_id, BATCH, DONE, first_mark)
         else:
+            # One row per part (fetch day) reaches the driver, in part order.
+            parts = (staged.groupBy("_part", "_part_order")
+                           .agg(F.min("_mark").alias("_mark"), F.count(F.lit(1)).alias("n"))
+                           .orderBy("_part_order").collect())
+            todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
             alerting_parts = {r[0] for r in alerting_rows(
                 staged.select("feed_id", "_part", F.col("magnitude_raw").alias("magnitude")), self.feeds)
                 .select("_part").distinct().collect()}

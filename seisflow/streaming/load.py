@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seisflow.config import EVENT_COLUMNS, LoadSettings
+from seisflow.operators.sizing import broadcast_if_small
 from seisflow.plans.load import WHOLE_LOAD, Loader, Part, safe_name
 from seisflow.sinks.load_log import STAGED
 from seisflow.session import prepare_session
@@ -26,6 +27,9 @@ from seisflow.sinks import files
 from seisflow.sinks.event_table import EventTable
 from seisflow.sinks.outbox import Outbox
 
+# A micro-batch's payload ids up to this count are broadcast for the redelivery check.
+BATCH_IDS_BROADCAST_ROWS = 1_000_000
+
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("feed_id", T.LongType()),
@@ -73,8 +77,12 @@ class StreamLoad:
         seen = self._processed()
         fresh = batch
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < F.lit(batch_id)).select("payload_id")
-            fresh = batch.join(earlier, "payload_id", "left_anti")
+            # Look up only this batch's ids in the log, then drop the ones found:
+            # both joins have a side bounded by the batch, not by the log.
+            ids = broadcast_if_small(batch.select("payload_id").distinct(), BATCH_IDS_BROADCAST_ROWS)
+            earlier = (seen.where(F.col("batch_id") < F.lit(batch_id))
+                           .join(ids, "payload_id", "left_semi").select("payload_id").distinct())
+            fresh = batch.join(broadcast_if_small(earlier, BATCH_IDS_BROADCAST_ROWS), "payload_id", "left_anti")
         self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True)
         (fresh.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
               .write.mode("append").parquet(self.processed_dir))

@@ -202,3 +202,13 @@ def test_stop_between_append_and_outbox(spark, feeds, store):
     assert outbox.for_load("load-1").count() == 1
     load.load_and_alert(spark, pl, feeds, table, outbox, "load-1")
     assert table.rows().count() == 5 and outbox.read().count() == 1
+
+
+def test_unreadable_times_are_listed_for_winners_only(spark, feeds):
+    from seisflow.operators.landing import unreadable_times
+    recs = [dict(GOLDEN[0], utc_time="2024/02/30 00:00:00"),
+            dict(GOLDEN[1], utc_time="yesterday"),
+            dict(GOLDEN[1], id=109, utc_time="also bad"),
+            dict(GOLDEN[2], utc_time="")]
+    got = {(r.id, r.utc_time_text) for r in unreadable_times(payloads(spark, [payload_body(recs)]), feeds).collect()}
+    assert got == {(110, "2024/02/30 00:00:00"), (109, "yesterday")}

@@ -269,3 +269,65 @@ def test_daily_backfill(spark, case, workspace):
     want = m.grouped_load(lambda r: model.naive_utc(r["fetched_at"]).date())
     got_rows = sorted(((r.load_day,) + tuple(r)[:9] for r in got.collect()), key=str)
     assert got_rows == sorted(((g,) + row for g, row in want), key=str)
+
+
+def test_typed_records(case):
+    d, m, payloads, feeds = case
+    got = {(r.payload_id, r.pos): r for r in landing.typed_records(payloads, feeds).collect()}
+    assert len(got) == len(m.records)
+    for r in m.records:
+        g = got[(r["payload_id"], r["pos"])]
+        t = m.typed(r)
+        rec = r["rec"]
+        assert (g.id, g.state) == (t["id"], t["state"])
+        assert (g.utc_time, g.reference, g.scale) == (rec.get("utc_time"), rec.get("reference"), rec.get("scale"))
+        for f in ("magnitude", "latitude", "longitude", "depth"):
+            assert getattr(g, f) == t[f]
+        want_extras = {k: model.text_of(rec.get(k)) for k in r["keys"] - set(model.KNOWN)}
+        assert set(g.extras) == set(want_extras)
+        for k, v in want_extras.items():
+            assert _same_value(g.extras[k], v)
+
+
+def test_redeliveries(case):
+    d, m, payloads, feeds = case
+    rows = defaultdict(list)
+    for p in model.read(d, "feed_payloads"):
+        rows[p["payload_id"]].append(p)
+    want = {pid: (len(rs), all(r == rs[0] for r in rs)) for pid, rs in rows.items() if len(rs) > 1}
+    got = {r.payload_id: (r.n_copies, r.identical) for r in monitoring.redeliveries(payloads).collect()}
+    assert got == want
+
+
+def test_missed_revisions(case):
+    d, m, payloads, feeds = case
+
+    def stored_key(r):
+        t = model.naive_utc(r["utc_time"])
+        key = [t is None, -(t.timestamp()) if t else 0, r["state_earthquake"] is None,
+               -(r["state_earthquake"] or 0)]
+        for c in ("reference", "magnitude", "scale_earthquake", "latitude", "longitude", "depth_earthquake"):
+            key += [r[c] is not None, r[c] if r[c] is not None else 0]
+        return key
+
+    current = {}
+    for r in sorted(m.stored, key=stored_key):
+        current.setdefault(r["id"], r)
+    last = {}
+    for r in m.records:
+        if r["complete"]:
+            last[r["id"]] = r
+    want = set()
+    for i, r in last.items():
+        if i not in current:
+            continue
+        s = current[i]
+        f = m.stored_row(m.typed(r))
+        stored_vals = (s["state_earthquake"], model.naive_utc(s["utc_time"]), s["reference"], s["magnitude"],
+                       s["scale_earthquake"], s["latitude"], s["longitude"], s["depth_earthquake"])
+        if stored_vals != f[1:]:
+            want.add((i, s["state_earthquake"], f[1], model.naive_utc(s["utc_time"]), f[2], s["magnitude"], f[4],
+                      r["payload_id"]))
+    stored = read_table(payloads.sparkSession, d, "earthquake")
+    got = {tuple(x) for x in landing.stale_stored_events(payloads, feeds, stored).collect()}
+    assert got == want
