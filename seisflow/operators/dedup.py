@@ -23,9 +23,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
               .where(F.col("_first_rank") == 1)
               .drop("_first_rank"))
 
-
-def rank_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = FEED_ORDER,
-                name: str = "rank_in_key") -> DataFrame:
-    """Number every row within its key in ``order`` (1 is the first-seen row)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))

@@ -30,21 +30,25 @@ def _record_ids(classified: DataFrame) -> DataFrame:
 def landing_stats(classified: DataFrame) -> DataFrame:
     """Per feed: payloads, rejected, empty, records, distinct ids, latest poll.
 
-    Payload counts come from one slim row per payload_id; distinct ids from the
-    exploded ids, where copies of a payload do not matter.
+    Each landed row becomes one row for the payload itself plus one per record
+    (position and id); every count is then a distinct count, so copies of a
+    payload count once, and the bodies are parsed in a single pass.
     """
-    slim = (classified.select("payload_id", "feed_id", "reason", "fetched_at",
-                              F.size("records").alias("n"))
-                      .dropDuplicates(["payload_id"]))
-    per = slim.groupBy("feed_id").agg(
-        F.count(F.lit(1)).alias("n_payloads"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        F.count_if(F.col("reason").isNull() & (F.col("n") == 0)).alias("n_empty"),
-        F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(0)).alias("n_records"),
+    items = F.concat(
+        F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("id"))),
+        F.coalesce(F.transform(F.col("records"), lambda r, i: F.struct(
+            i.cast("int").alias("pos"), F.element_at(r, F.lit("id")).try_cast("bigint").alias("id"))),
+            F.array().cast("array<struct<pos:int,id:bigint>>")))
+    rows = classified.select("payload_id", "feed_id", "reason", "fetched_at",
+                             F.size("records").alias("n"), F.explode(items).alias("item"))
+    accepted = F.col("reason").isNull()
+    return rows.groupBy("feed_id").agg(
+        F.countDistinct("payload_id").alias("n_payloads"),
+        F.countDistinct(F.when(~accepted, F.col("payload_id"))).alias("n_rejected"),
+        F.countDistinct(F.when(accepted & (F.col("n") == 0), F.col("payload_id"))).alias("n_empty"),
+        F.countDistinct("payload_id", "item.pos").alias("n_records"),
+        F.countDistinct("item.id").alias("n_distinct_ids"),
         F.max("fetched_at").alias("last_fetched_at"))
-    nd = (_record_ids(classified).where(F.col("id").isNotNull())
-          .groupBy("feed_id").agg(F.countDistinct("id").alias("n_distinct_ids")))
-    return per.join(nd, "feed_id", "left")
 
 
 def health(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -94,22 +98,25 @@ def polls_without_news(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     the join back to the records is a sort-merge join whose hot keys adaptive
     execution splits.
     """
-    c = classify_payloads(payloads, feeds, envelope_keys(feeds))
-    ids = _record_ids(c)
-    first = (ids.where(F.col("id").isNotNull()).groupBy("feed_id", "id")
-                .agg(F.min("payload_id").alias("first_payload_id")))
-    flagged = (ids.join(first, ["feed_id", "id"], "left")
-                  .select("payload_id", "feed_id",
-                          F.coalesce(F.col("first_payload_id") < F.col("payload_id"), F.lit(False))
-                          .alias("seen_before")))
-    all_seen = (flagged.groupBy("payload_id", "feed_id")
-                       .agg(F.bool_and("seen_before").alias("all_seen"))
-                       .where(F.col("all_seen")))
-    sizes = (c.where(F.col("reason").isNull())
-              .select("payload_id", F.size("records").cast("bigint").alias("n_records"))
-              .dropDuplicates(["payload_id"]))
-    return (all_seen.join(sizes, "payload_id", "inner").where(F.col("n_records") > 0)
-                    .select("payload_id", "feed_id", "n_records"))
+    c = classify_payloads(payloads, feeds, envelope_keys(feeds)).where(F.col("reason").isNull())
+    pos_ids = F.transform(F.col("records"), lambda r, i: F.struct(
+        i.cast("int").alias("pos"), F.element_at(r, F.lit("id")).try_cast("bigint").alias("id")))
+    # The slim records feed both the first-poll aggregate and the join back to
+    # it; they are written once to the checkpoint folder so bodies parse once.
+    recs = (c.select("payload_id", "feed_id", F.explode(pos_ids).alias("r"))
+             .select("payload_id", "feed_id", "r.pos", "r.id")
+             .checkpoint(eager=True))
+    first = (recs.where(F.col("id").isNotNull()).groupBy("feed_id", "id")
+                 .agg(F.min("payload_id").alias("first_payload_id")))
+    flagged = (recs.join(first, ["feed_id", "id"], "left")
+                   .select("payload_id", "feed_id", "pos",
+                           F.coalesce(F.col("first_payload_id") < F.col("payload_id"), F.lit(False))
+                           .alias("seen_before")))
+    return (flagged.groupBy("payload_id", "feed_id")
+                   .agg(F.bool_and("seen_before").alias("all_seen"),
+                        F.countDistinct("pos").alias("n_records"))
+                   .where(F.col("all_seen") & (F.col("n_records") > 0))
+                   .select("payload_id", "feed_id", "n_records"))
 
 
 def unchanged_polls(spark: SparkSession, base_dir: str) -> DataFrame:

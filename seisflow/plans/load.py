@@ -190,9 +190,9 @@ class Loader:
                            .agg(F.min("_mark").alias("_mark"), F.count(F.lit(1)).alias("n"))
                            .orderBy("_part_order").collect())
             todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
-            alerting_parts = {r[0] for r in alerting_rows(
-                staged.select("feed_id", "_part", F.col("magnitude_raw").alias("magnitude")), self.feeds)
-                .select("_part").distinct().collect()}
+            # Every part's messages are built in one job; each part then copies its own.
+            messages = self._messages(load_id, staged)
+            alerting_parts = {r[0] for r in messages.select("_part").distinct().collect()}
             appended = []
             for p in todo:
                 name = p["_part"]
@@ -201,7 +201,8 @@ class Loader:
                 self.log.record(load_id, name, APPENDING, p["_mark"])
                 appended.append(self._append(load_id, name, rows, p["_mark"], resuming, p["n"]))
                 if name in alerting_parts:
-                    self._alert(load_id, rows, resuming)
+                    self.outbox.write_once(messages.where(F.col("_part") == F.lit(name)),
+                                           check_written=resuming)
                 self.log.record(load_id, name, DONE, p["_mark"])
         self.log.record(load_id, WHOLE_LOAD, DONE, None)
         if not appended:
@@ -223,6 +224,13 @@ class Loader:
         self.table.append(rows, n_rows)
         return rows
 
+    def _messages(self, load_id: str, rows: DataFrame) -> DataFrame:
+        """The load's alert messages, one per part and feed, staged beside its rows."""
+        msgs = alert_messages(rows, self.feeds, by_part=True).withColumn("load_id", self._outbox_id_col(load_id))
+        path = f"{self._load_dir(load_id)}/messages-{uuid.uuid4().hex[:12]}"
+        msgs.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def _alert(self, load_id: str, rows: DataFrame, resuming: bool) -> None:
         msgs = alert_messages(rows, self.feeds, by_part=True)
         msgs = msgs.withColumn("load_id", self._outbox_id_col(load_id))
@@ -280,15 +288,18 @@ def reload_event_table(spark: SparkSession, payloads: DataFrame, feeds: DataFram
                        settings: LoadSettings = LoadSettings()) -> DataFrame:
     """Replace the table with every clean, first-seen event of the landing zone.
 
-    There is no mark. An invalid row fails the job and the old contents stay.
-    Returns the table's contents afterwards.
+    There is no mark. Rejected payloads are quarantined beside the staged rows.
+    An invalid row fails the job and the old contents stay. Returns the table's
+    contents afterwards. The landing zone is read twice (rows, then quarantine)
+    rather than held parsed between the two.
     """
     prepare_session(spark)
     winners = checked_winners(payloads, feeds)
     rows = new_rows(winners, None)
     stage_dir = f"{table.state_dir}/reloads/{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    rows.write.parquet(f"{stage_dir}/rows")
+    quarantine_rows(payloads, feeds).write.parquet(f"{stage_dir}/quarantine")
+    staged = spark.read.parquet(f"{stage_dir}/rows")
     bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
     if bad is not None:
         raise LoadRejected(f"reload: event {bad['id']} fails the stored types: {bad['error']}")

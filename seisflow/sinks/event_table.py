@@ -47,8 +47,8 @@ class EventTable:
         """
         if self.exists():
             return False
-        empty = self.spark.createDataFrame([], TABLE_SCHEMA)
-        empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(self.path)
+        # An empty folder is an empty table: reads always pass the fixed schema.
+        files.make_dirs(self.spark, self.path)
         return True
 
     def read(self) -> DataFrame:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    if not fs.mkdirs(p):
+        raise OSError(f"could not create {path}")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)
