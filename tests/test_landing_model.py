@@ -331,3 +331,17 @@ def test_missed_revisions(case):
     stored = read_table(payloads.sparkSession, d, "earthquake")
     got = {tuple(x) for x in landing.stale_stored_events(payloads, feeds, stored).collect()}
     assert got == want
+
+
+def test_threshold_sensitivity(case):
+    d, m, payloads, feeds = case
+    stored = read_table(payloads.sparkSession, d, "earthquake")
+    new = m.new_rows(mark=m.mark())
+    want = {}
+    for r, t in new:
+        for thr in landing.SENSITIVITY_THRESHOLDS:
+            a, n = want.get((r["feed_id"], thr), (0, 0))
+            want[(r["feed_id"], thr)] = (a + (t["magnitude"] is not None and t["magnitude"] > thr), n + 1)
+    got = {(r.feed_id, r.threshold): (r.n_alerts, r.n_new)
+           for r in landing.alerts_by_threshold(payloads, feeds, stored).collect()}
+    assert got == want
