@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.config import DEFAULT_TIME_PATTERN, DOUBLE_FIELDS, FEED_FIELDS, FLAT_RECORD_FIELDS
@@ -30,7 +30,7 @@ BATCH_COLUMNS = FEED_FIELDS + ("feed_id", "payload_id", "pos")
 
 
 def clean_first_seen(records: DataFrame, fields: Sequence[str] = FLAT_RECORD_FIELDS,
-                     numeric: Sequence[str] = DOUBLE_FIELDS, order: Sequence[str] = FEED_ORDER,
+                     numeric: Sequence[str] = DOUBLE_FIELDS, order: Sequence[str | Column] = FEED_ORDER,
                      pattern: str = DEFAULT_TIME_PATTERN) -> DataFrame:
     """First record per id in ``order``, kept only if complete; ``utc_time`` parsed.
 

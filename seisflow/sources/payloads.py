@@ -2,9 +2,10 @@
 
 A payload is one polled response: ``payload_id, feed_id, url, status, fetched_at,
 body``. A good body is a JSON object whose feed's envelope key holds an array of
-records, newest first. Every landed row is parsed where it lies (no exchange of
-bodies); copies of a payload, landed twice, are collapsed later on slim columns
-or by the first-seen rule, which makes identical copies tie.
+records, newest first. Every landed row is parsed where it lies; bodies are only
+moved when the landing files give fewer splits than there are cores (see
+``spread_for_parsing``). Copies of a payload, landed twice, are collapsed later
+on slim columns or by the first-seen rule, which makes identical copies tie.
 """
 
 from __future__ import annotations
