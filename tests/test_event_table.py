@@ -57,7 +57,6 @@ def test_compact_drops_exact_repeats_only(spark, sf001, table):
 
 
 def test_failed_reload_keeps_old_contents(spark, sf001, table):
-
     feeds = spark.createDataFrame(
         [(1, "ultimos_sismos_Chile", "yyyy/MM/dd HH:mm:ss", 5.0, "a@example.com", [])],
         "feed_id long, envelope_key string, time_pattern string, threshold double, sender string, "
