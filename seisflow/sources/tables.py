@@ -23,4 +23,6 @@ def read_feeds(spark: SparkSession, base_dir: str, settings: LoadSettings = Load
 
 
 def feeds_for_join(feeds: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    return broadcast_if_small(feeds, settings.feeds_broadcast_rows)
+    """The feed configuration for joins: broadcast and cached when its size allows,
+    since one job reads it several times (envelope keys, time patterns, joins)."""
+    return broadcast_if_small(feeds, settings.feeds_broadcast_rows, cache=True)

@@ -67,12 +67,14 @@ def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame,
 
     out_payloads = f"{state_dir}/payload_stats"
     out_ids = f"{state_dir}/id_stats"
+    running = []
     for name, agg, out in (("payloads", payload_stats, out_payloads), ("ids", id_stats, out_ids)):
-        q = (agg.writeStream.outputMode("complete")
-                .foreachBatch(_snapshot(out))
-                .option("checkpointLocation", f"{state_dir}/checkpoint-{name}")
-                .trigger(availableNow=True)
-                .start())
+        running.append(agg.writeStream.outputMode("complete")
+                          .foreachBatch(_snapshot(out))
+                          .option("checkpointLocation", f"{state_dir}/checkpoint-{name}")
+                          .trigger(availableNow=True)
+                          .start())
+    for q in running:
         q.awaitTermination()
 
     p = _latest(spark, out_payloads)
