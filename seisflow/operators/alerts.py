@@ -43,13 +43,17 @@ def alert_gate(rows: DataFrame, feeds: DataFrame) -> DataFrame:
 def alert_digest(lines: DataFrame, group_cols: tuple[str, ...] = ("feed_id",)) -> DataFrame:
     """One body per group: every line followed by a newline, in feed order.
 
-    The ordered concatenation is an aggregate with a partial step per input
-    partition, so the result does not depend on how the input is split.
+    The body is built in two ordered concatenations: first a chunk per payload
+    (at most one poll's records), then the chunks of a group in payload order,
+    so the final step orders payloads, not lines. Neither result depends on how
+    the input is split.
     """
-    return (lines.groupBy(*group_cols)
-                 .agg(F.count(F.lit(1)).alias("n_alerts"),
-                      F.expr("listagg(concat(line, '\\n'), '') "
-                             "WITHIN GROUP (ORDER BY payload_id, pos)").alias("body")))
+    chunks = (lines.groupBy(*group_cols, "payload_id")
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.expr("listagg(concat(line, '\\n'), '') WITHIN GROUP (ORDER BY pos)").alias("chunk")))
+    return (chunks.groupBy(*group_cols)
+                  .agg(F.sum("n").cast("bigint").alias("n_alerts"),
+                       F.expr("listagg(chunk, '') WITHIN GROUP (ORDER BY payload_id)").alias("body")))
 
 
 def alert_message(digest: DataFrame, feeds: DataFrame) -> DataFrame:

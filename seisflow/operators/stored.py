@@ -202,10 +202,14 @@ def daily_digests(table: DataFrame, threshold: float = 5.0) -> DataFrame:
             .withColumn("line", alert_line(F.col("utc_time"),
                                            F.coalesce(F.col("reference"), F.lit("None")),
                                            stored_decimal_text(F.col("magnitude")))))
-    return (rows.groupBy(F.to_date("utc_time").alias("day"))
-                .agg(F.count(F.lit(1)).alias("n_alerts"),
-                     F.expr("listagg(concat(line, '\\n'), '') "
-                            "WITHIN GROUP (ORDER BY utc_time, id, line)").alias("body")))
+    # Ordered chunks per hour first, then the hours of a day in order.
+    hourly = (rows.groupBy(F.to_date("utc_time").alias("day"), F.hour("utc_time").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.expr("listagg(concat(line, '\\n'), '') "
+                              "WITHIN GROUP (ORDER BY utc_time, id, line)").alias("chunk")))
+    return (hourly.groupBy("day")
+                  .agg(F.sum("n").cast("bigint").alias("n_alerts"),
+                       F.expr("listagg(chunk, '') WITHIN GROUP (ORDER BY hour)").alias("body")))
 
 
 def stored_alert_digest_by_day(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
