@@ -55,17 +55,19 @@ def as_payloads(responses: DataFrame, first_payload_id: int) -> DataFrame:
     """Responses numbered as payloads in landing order (fetch time, then feed).
 
     The numbering window spans one poll round: one row per configured feed.
+    A failed request lands an empty body, with its error kept beside it.
     """
     order = Window.orderBy("fetched_at", "feed_id")
     return responses.select(
         (F.lit(first_payload_id) + F.row_number().over(order) - 1).cast("bigint").alias("payload_id"),
-        "feed_id", "url", "status", "fetched_at", F.coalesce("body", F.lit("")).alias("body"))
+        "feed_id", "url", "status", "fetched_at", F.coalesce("body", F.lit("")).alias("body"), "error")
 
 
-def fetch_feeds(spark: SparkSession, base_dir: str, timeout_s: float = 10.0) -> DataFrame:
-    """Poll every feed's URL in parallel; returns the response rows."""
+def fetch_feeds(spark: SparkSession, base_dir: str, timeout_s: float = 10.0,
+                first_payload_id: int = 1) -> DataFrame:
+    """Poll every feed's URL in parallel; returns one landed payload row per feed."""
     prepare_session(spark)
-    return fetch_responses(read_table(spark, base_dir, "feeds"), timeout_s)
+    return as_payloads(fetch_responses(read_table(spark, base_dir, "feeds"), timeout_s), first_payload_id)
 
 
 def land(payloads: DataFrame, landing_dir: str) -> None:
