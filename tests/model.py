@@ -102,12 +102,14 @@ def dec(x, scale):
 class Landing:
     """Accepted records of the landing zone, one per (payload_id, pos)."""
 
-    def __init__(self, sf_dir: str):
-        self.feeds = {f["feed_id"]: f for f in read(sf_dir, "feeds")}
-        self.stored = read(sf_dir, "earthquake")
+    def __init__(self, sf_dir: str | None = None, tables: dict | None = None):
+        def table(name):
+            return tables[name] if tables is not None else read(sf_dir, name)
+        self.feeds = {f["feed_id"]: f for f in table("feeds")}
+        self.stored = table("earthquake")
         self.payloads = {}
         self.copies = defaultdict(int)
-        for p in read(sf_dir, "feed_payloads"):
+        for p in table("feed_payloads"):
             self.copies[p["payload_id"]] += 1
             self.payloads.setdefault(p["payload_id"], p)
         self.reason = {}
