@@ -81,11 +81,8 @@ DEFAULT_THRESHOLD = 5.0
 class LoadSettings:
     """Knobs of one load that are not per-feed configuration.
 
-    ``time_pattern`` is used for feeds whose configuration has none.
-    ``layout_partitions`` is the number of range partitions written per append;
-    ``None`` uses the session's shuffle partition count.
+    ``feeds_broadcast_rows`` bounds the feed configuration that is broadcast to
+    every task; a larger configuration is joined by a shuffle.
     """
 
-    time_pattern: str = DEFAULT_TIME_PATTERN
-    layout_partitions: int | None = None
     feeds_broadcast_rows: int = 100_000

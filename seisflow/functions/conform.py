@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seisflow.config import EVENT_COLUMNS, VARCHAR_LIMITS
+from seisflow.config import STORED_NAMES, VARCHAR_LIMITS
 
 
 def decimal_from_text(value: Column, precision: int, scale: int) -> Column:
@@ -52,12 +52,12 @@ def conform_columns(df: DataFrame) -> DataFrame:
         error = F.when(cond, F.lit(msg)) if error is None else error.when(cond, F.lit(msg))
     return df.withColumns({
         "_id": id_int,
-        "state_earthquake": state_int,
+        STORED_NAMES["state"]: state_int,
         "_magnitude": mag,
         "_latitude": lat,
         "_longitude": lon,
-        "depth_earthquake": dep,
-        "scale_earthquake": F.when(~F.coalesce(scale_long, F.lit(False)), F.col("scale")),
+        STORED_NAMES["depth"]: dep,
+        STORED_NAMES["scale"]: F.when(~F.coalesce(scale_long, F.lit(False)), F.col("scale")),
         "_reference": F.when(~F.coalesce(ref_long, F.lit(False)), F.col("reference")),
         "error": error,
     })
@@ -86,6 +86,3 @@ def conformed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def stored_rows(df: DataFrame) -> DataFrame:
-    """Only the stored table's nine columns."""
-    return df.select(*EVENT_COLUMNS)

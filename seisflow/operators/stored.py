@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seisflow.config import EVENT_COLUMNS
+from seisflow.config import DEFAULT_THRESHOLD, EVENT_COLUMNS
 from seisflow.functions.text import alert_line, stored_decimal_text
+from seisflow.operators import mark
 from seisflow.operators.dedup import first_per_key
 from seisflow.session import prepare_session
 from seisflow.sources.tables import read_table
@@ -44,9 +45,6 @@ def distinct_rows(table: DataFrame) -> DataFrame:
     return table.select(*EVENT_COLUMNS).distinct()
 
 
-DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM earthquake"
-
-
 # -- current version of each event ------------------------------------------
 
 def _version_order() -> list[Column]:
@@ -191,7 +189,7 @@ FROM d GROUP BY 1
 """
 
 
-def daily_digests(table: DataFrame, threshold: float = 5.0) -> DataFrame:
+def daily_digests(table: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per UTC day: the alert digest of stored rows above the threshold.
 
     Exact repeats count once. Lines are ordered by time, then id, then text.
@@ -212,7 +210,8 @@ def daily_digests(table: DataFrame, threshold: float = 5.0) -> DataFrame:
                        F.expr("listagg(chunk, '') WITHIN GROUP (ORDER BY hour)").alias("body")))
 
 
-def stored_alert_digest_by_day(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
+def stored_alert_digest_by_day(spark: SparkSession, base_dir: str,
+                               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Daily alert digests rebuilt from the stored table, for audit or resend."""
     return daily_digests(_stored(spark, base_dir), threshold)
 
@@ -230,7 +229,7 @@ FROM l GROUP BY 1
 
 def high_water_mark(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored table's mark: the greatest non-null utc_time (null when none)."""
-    return _stored(spark, base_dir).agg(F.max("utc_time").alias("mark"))
+    return mark.high_water_mark(_stored(spark, base_dir))
 
 
 HIGH_WATER_MARK_SQL = "SELECT max(utc_time) AS mark FROM earthquake"

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.config import DEFAULT_TIME_PATTERN, DOUBLE_FIELDS, FEED_FIELDS, FLAT_RECORD_FIELDS
+from seisflow.config import (DEFAULT_THRESHOLD, DEFAULT_TIME_PATTERN, DOUBLE_FIELDS, FEED_FIELDS,
+                             FLAT_RECORD_FIELDS)
 from seisflow.functions.conform import conformed
 from seisflow.functions.text import alert_line, number_text
 from seisflow.functions.timeparse import parse_time
@@ -43,15 +44,6 @@ def clean_first_seen(records: DataFrame, fields: Sequence[str] = FLAT_RECORD_FIE
                     .withColumn("utc_time", parse_time(F.col("utc_time_text"), pattern)))
 
 
-def winners_with_time(records: DataFrame, order: Sequence[str] = FEED_ORDER,
-                      pattern: str = DEFAULT_TIME_PATTERN) -> DataFrame:
-    """First record per id with its time parsed (failing on unreadable text), before
-    the completeness test."""
-    winners = first_per_key(records, ["id"], order)
-    return (winners.withColumnRenamed("utc_time", "utc_time_text")
-                   .withColumn("utc_time", parse_time(F.col("utc_time_text"), pattern)))
-
-
 def incremental_batch(records: DataFrame, mark_micros: int | None,
                       pattern: str = DEFAULT_TIME_PATTERN) -> DataFrame:
     """Clean, first-seen records strictly newer than the mark, ready to append.
@@ -68,7 +60,7 @@ def stored_types(rows: DataFrame) -> DataFrame:
     return conformed(rows).drop("error")
 
 
-def new_alerts(new_rows: DataFrame, threshold: float = 5.0) -> DataFrame:
+def new_alerts(new_rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """New rows above the threshold with their alert line."""
     return (filter_above(new_rows, "magnitude", threshold)
             .select("id", "utc_time", "reference", "magnitude",

@@ -7,11 +7,30 @@ from pyspark.sql import functions as F
 
 from seisflow.config import EVENT_COLUMNS
 from seisflow.operators.stored import distinct_rows
+from seisflow.plans.flat import CONFORM_TYPES_SQL
 from seisflow.session import prepare_session
 from seisflow.sinks.event_table import EventTable
 from seisflow.sinks.outbox import Outbox
 
 
+# The table laid out from the given rows: every row once, with its UTC event date.
+CREATED_TABLE_SQL = """
+SELECT *, CAST(timezone('UTC', utc_time) AS DATE) AS event_date FROM earthquake
+"""
+
+# The table after appending a flat incremental batch: old rows plus the new ones.
+APPENDED_TABLE_SQL = """
+SELECT * FROM earthquake
+UNION ALL
+SELECT id, state_earthquake, utc_time, reference, magnitude, scale_earthquake, latitude, longitude,
+       depth_earthquake
+FROM ({conformed}) WHERE error IS NULL
+""".format(conformed=CONFORM_TYPES_SQL)
+
+# The table after compaction: one row per distinct stored row.
+COMPACTED_TABLE_SQL = "SELECT DISTINCT * FROM earthquake"
+
+
 def create_event_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Create the table at ``path`` if absent and lay ``rows`` into it.
 

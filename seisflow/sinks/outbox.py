@@ -18,7 +18,6 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("recipients", T.StringType()),
     T.StructField("body", T.StringType()),
 ])
-OUTBOX_COLUMNS = tuple(f.name for f in OUTBOX_SCHEMA.fields)
 
 
 class Outbox:

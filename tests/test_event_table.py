@@ -72,3 +72,28 @@ def test_failed_reload_keeps_old_contents(spark, sf001, table):
     with pytest.raises(load.LoadRejected):
         load.reload_event_table(spark, payloads, feeds, table)
     assert sorted(map(tuple, table.rows().collect()), key=str) == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_jobs_match_reference_sql(spark, data_root, tmp_path, folder):
+    import duckdb
+
+    from seisflow.plans import flat, tables
+    from tests.test_reference_sql import norm
+    d = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("feeds", "feed_records", "earthquake"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+
+    def same(df, sql):
+        got = sorted(tuple(norm(x) for x in r) for r in df.collect())
+        assert got == sorted(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
+
+    src = read_table(spark, d, "earthquake")
+    same(create_event_table(spark, src, str(tmp_path / "a")), tables.CREATED_TABLE_SQL)
+    create_event_table(spark, src, str(tmp_path / "b"))
+    same(tables.append_checked(EventTable(spark, str(tmp_path / "b")), flat.conformed_batch(spark, d)),
+         tables.APPENDED_TABLE_SQL)
+    create_event_table(spark, src, str(tmp_path / "c"))
+    same(compact(EventTable(spark, str(tmp_path / "c"))), tables.COMPACTED_TABLE_SQL)

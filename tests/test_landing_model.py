@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from seisflow.operators import landing, monitoring
 from seisflow.plans import load
