@@ -103,14 +103,18 @@ class StreamLoad:
 
 def stream_load(spark: SparkSession, landing_dir: str, table: EventTable, outbox: Outbox,
                 feeds: DataFrame, checkpoint_dir: str, name: str = "landing",
-                glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                glob: str = "*.parquet", files_per_batch: int = 1,
+                source: DataFrame | None = None) -> DataFrame:
     """Process what has landed, then stop; returns every row appended by the stream.
 
+    The landing folder holds Parquet payload files unless ``source`` gives
+    another payload stream (such as ``sources.files.stream_landed_files``).
     Restarting with the same ``checkpoint_dir`` and ``name`` resumes where it stopped.
     """
     prepare_session(spark)
     handler = StreamLoad(spark, table, outbox, feeds, name)
-    query = (landed_stream(spark, landing_dir, glob, files_per_batch).writeStream
+    stream = source if source is not None else landed_stream(spark, landing_dir, glob, files_per_batch)
+    query = (stream.writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
