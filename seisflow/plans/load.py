@@ -20,11 +20,13 @@ latest complete winner times, so every part's mark is known before any append.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seisflow.config import EVENT_COLUMNS, LoadSettings
 from seisflow.functions.conform import conformed
@@ -129,12 +131,21 @@ class Loader:
         return f"{self.table.state_dir}/loads/{safe_name(load_id)}"
 
     def staged(self, load_id: str) -> DataFrame:
-        rows = self.log.details(load_id, WHOLE_LOAD, STAGED)["rows"]
-        return self.spark.read.parquet(f"{self._load_dir(load_id)}/{rows}")
+        details = self.log.details(load_id, WHOLE_LOAD, STAGED)
+        reader = self.spark.read
+        if details.get("schema"):
+            # Parts staged as folders: the schema keeps the part label a string.
+            reader = reader.schema(T.StructType.fromJson(json.loads(details["schema"])))
+        return reader.parquet(f"{self._load_dir(load_id)}/{details['rows']}")
 
     def stage(self, load_id: str, payloads: DataFrame, part: Part | None = None,
-              keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold")) -> DataFrame:
-        """Work out and write the load's new rows; fail before any append if one is invalid."""
+              keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
+              by_part: bool = False) -> DataFrame:
+        """Work out and write the load's new rows; fail before any append if one is invalid.
+
+        With ``by_part`` the rows are stored one folder per part, so appending a
+        part reads only that part's rows.
+        """
         mark = self.table.mark_micros()
         group_cols = [part.column] if part is not None else []
         # Parsed once, used for the quarantine and the rows; lost blocks are recomputed.
@@ -147,16 +158,21 @@ class Loader:
             d = self._load_dir(load_id)
             attempt = uuid.uuid4().hex[:12]
             quarantine_rows(payloads, self.feeds, classified).write.parquet(f"{d}/quarantine-{attempt}")
-            rows.write.parquet(f"{d}/rows-{attempt}")
+            writer = rows.write.partitionBy("_part") if by_part else rows.write
+            writer.parquet(f"{d}/rows-{attempt}")
         finally:
             classified.unpersist()
-        staged = self.spark.read.parquet(f"{d}/rows-{attempt}")
+        schema = T.StructType([f for f in rows.schema.fields if f.name != "_part"]
+                              + [T.StructField("_part", T.StringType())]) if by_part else None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        staged = reader.parquet(f"{d}/rows-{attempt}")
         bad = staged.where(F.col("error").isNotNull()).select("id", "error").first()
         if bad is not None:
             self.log.record(load_id, WHOLE_LOAD, FAILED, mark, rows=f"rows-{attempt}")
             raise LoadRejected(f"load {load_id}: event {bad['id']} fails the stored types: {bad['error']}")
         self.log.record(load_id, WHOLE_LOAD, STAGED, mark, rows=f"rows-{attempt}",
-                        quarantine=f"quarantine-{attempt}")
+                        quarantine=f"quarantine-{attempt}",
+                        schema=json.dumps(schema.jsonValue()) if schema is not None else "")
         return staged
 
     def finish(self, load_id: str, one_write: bool = False) -> DataFrame:
@@ -250,7 +266,7 @@ class Loader:
         if FAILED in steps and STAGED not in steps:
             raise LoadRejected(f"load {load_id} was rejected earlier")
         if STAGED not in steps:
-            self.stage(load_id, payloads, part, keep)
+            self.stage(load_id, payloads, part, keep, by_part=part is not None and not one_write)
         if DONE not in steps:
             self.finish(load_id, one_write=one_write)
         return self.staged(load_id)
