@@ -158,8 +158,13 @@ class Loader:
             d = self._load_dir(load_id)
             attempt = uuid.uuid4().hex[:12]
             quarantine_rows(payloads, self.feeds, classified).write.parquet(f"{d}/quarantine-{attempt}")
-            writer = rows.write.partitionBy("_part") if by_part else rows.write
-            writer.parquet(f"{d}/rows-{attempt}")
+            if by_part:
+                # Contiguous runs of parts per task: few files per part, and a
+                # large part still spread over several tasks.
+                rows = rows.repartitionByRange("_part_order", "payload_id", "pos")
+                rows.write.partitionBy("_part").parquet(f"{d}/rows-{attempt}")
+            else:
+                rows.write.parquet(f"{d}/rows-{attempt}")
         finally:
             classified.unpersist()
         schema = T.StructType([f for f in rows.schema.fields if f.name != "_part"]
