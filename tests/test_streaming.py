@@ -74,3 +74,34 @@ def test_stream_feed_health_matches_batch(spark, sf, tmp_path):
     got = stream_feed_health(spark, str(landing), feeds, str(tmp_path / "state"), files_per_batch=1)
     want = monitoring.health(read_table(spark, sf, "feed_payloads"), feeds).where("n_payloads > 0")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_replayed_batch_after_a_stop_mid_append(spark, sf, tmp_path):
+    """A micro-batch that stopped after appending part of its rows and before its
+    alerts, replayed with the same batch id, ends with each row and message once."""
+    from pyspark.sql import functions as F
+
+    from seisflow.plans.load import BATCH
+    from seisflow.sinks.load_log import APPENDING
+    from seisflow.streaming.load import StreamLoad, payload_part
+    path = str(tmp_path / "earthquake")
+    create_event_table(spark, read_table(spark, sf, "earthquake"), path)
+    table, outbox = EventTable(spark, path), Outbox(spark, str(tmp_path / "outbox"))
+    feeds = read_feeds(spark, sf)
+    batch = read_table(spark, sf, "feed_payloads")
+    handler = StreamLoad(spark, table, outbox, feeds, "replay")
+    load_id = handler.load_id(0)
+    staged = handler.loader.stage(load_id, batch, payload_part())
+    handler.loader.log.record(load_id, BATCH, APPENDING, staged.agg(F.min("_mark")).first()[0])
+    half = staged.where(F.col("payload_id") < staged.agg(F.expr("percentile_disc(0.5) WITHIN GROUP "
+                                                                "(ORDER BY payload_id)")).first()[0])
+    table.append(half)
+    handler(batch, 0)
+    m = model.Landing(sf)
+    want = m.grouped_load(lambda r: r["payload_id"])
+    assert table.rows().count() == read_table(spark, sf, "earthquake").count() + len(want)
+    extra = table.rows().groupBy("id", "utc_time").count().where("count > 1")
+    stored_repeats = read_table(spark, sf, "earthquake").groupBy("id", "utc_time").count().where("count > 1")
+    assert extra.count() == stored_repeats.count()
+    assert outbox.read().groupBy("load_id", "feed_id").count().where("count > 1").count() == 0
+    assert outbox.read().count() > 0
