@@ -1,7 +1,7 @@
 """The load as a stream: landed payload files are consumed as they arrive.
 
 Each micro-batch is one load (see ``plans.load``) whose parts are its payloads in
-payload_id order: every payload is judged alone, with the mark left by the
+payload_id order: every payload is taken alone, with the mark left by the
 payloads before it, and the batch's rows are appended in one write before the
 next batch starts. The stream keeps no keyed state: the mark follows the stored
 table, not the input, so it is read inside each batch. A payload_id seen in an
