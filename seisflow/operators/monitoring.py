@@ -86,6 +86,7 @@ def redeliveries(payloads: DataFrame) -> DataFrame:
 
 
 def redelivered_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads landed more than once, and whether their copies are identical."""
     prepare_session(spark)
     return redeliveries(read_table(spark, base_dir, "feed_payloads"))
 
@@ -166,6 +167,7 @@ def distinct_ids_estimate(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def approx_distinct_events_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A cheap estimate of each feed's distinct event ids, for monitoring large landing zones."""
     return distinct_ids_estimate(*_landing(spark, base_dir))
 
 
@@ -184,6 +186,7 @@ def magnitude_quantiles(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def approx_magnitude_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile magnitudes per feed, to calibrate thresholds."""
     return magnitude_quantiles(*_landing(spark, base_dir))
 
 
