@@ -10,6 +10,8 @@ on slim columns or by the first-seen rule, which makes identical copies tie.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,15 +31,32 @@ _QUOTED_NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "
 RECORD_TYPE = T.MapType(T.StringType(), T.StringType())
 
 
+# Envelope keys and time patterns per feed-configuration DataFrame, read once.
+_FEED_VALUES: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _feed_values(feeds: DataFrame) -> tuple[list[str], list[str]]:
+    """Distinct envelope keys and time patterns of the feed configuration.
+
+    Both are a handful of names; one small aggregate reads them, and the result
+    is kept for as long as the configuration DataFrame lives.
+    """
+    found = _FEED_VALUES.get(feeds)
+    if found is None:
+        row = feeds.agg(F.collect_set("envelope_key"), F.collect_set("time_pattern")).first()
+        found = (sorted(row[0]), sorted(row[1]))
+        _FEED_VALUES[feeds] = found
+    return found
+
+
 def envelope_keys(feeds: DataFrame) -> list[str]:
-    """Distinct envelope keys of the feed configuration (a handful of names)."""
-    rows = feeds.where(F.col("envelope_key").isNotNull()).select("envelope_key").distinct().collect()
-    return sorted(r[0] for r in rows)
+    """Distinct envelope keys of the feed configuration."""
+    return _feed_values(feeds)[0]
 
 
 def time_patterns(feeds: DataFrame) -> list[str]:
-    rows = feeds.where(F.col("time_pattern").isNotNull()).select("time_pattern").distinct().collect()
-    return sorted(r[0] for r in rows)
+    """Distinct event time patterns of the feed configuration."""
+    return _feed_values(feeds)[1]
 
 
 def value_text(v: Column) -> Column:
