@@ -344,3 +344,45 @@ def test_threshold_sensitivity(case):
     got = {(r.feed_id, r.threshold): (r.n_alerts, r.n_new)
            for r in landing.alerts_by_threshold(payloads, feeds, stored).collect()}
     assert got == want
+
+
+def test_daily_backfill_resumes_after_a_stop(spark, data_root, workspace):
+    d = f"{data_root}/sf0.01"
+    m = model.Landing(d)
+    payloads, feeds = read_table(spark, d, "feed_payloads"), read_feeds(spark, d)
+    table, outbox = workspace(d)
+    before = table.rows().count()
+    calls = {"n": 0}
+    real_append = table.append
+
+    def failing_append(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped")  # made-up failure standing in for a crash
+        return real_append(*args, **kwargs)
+
+    table.append = failing_append
+    with pytest.raises(RuntimeError):
+        load.daily_backfill(spark, payloads, feeds, table, outbox, "bf")
+    table.append = real_append
+    assert table.rows().count() > before
+    got = load.daily_backfill(spark, payloads, feeds, table, outbox, "bf")
+    want = m.grouped_load(lambda r: model.naive_utc(r["fetched_at"]).date())
+    assert sorted(((r.load_day,) + tuple(r)[:9] for r in got.collect()), key=str) == \
+        sorted(((g,) + row for g, row in want), key=str)
+    assert table.rows().count() == before + len(want)
+    assert outbox.read().groupBy("load_id", "feed_id").count().where("count > 1").count() == 0
+    # One message per day and feed with alerting new rows.
+    alerting = set()
+    mark = m.mark()
+    groups = {}
+    for r in m.records:
+        groups.setdefault(model.naive_utc(r["fetched_at"]).date(), []).append(r)
+    for day in sorted(groups):
+        for r, t in m.new_rows(groups[day], mark):
+            if t["magnitude"] is not None and t["magnitude"] > m.feeds[r["feed_id"]]["threshold"]:
+                alerting.add((day, r["feed_id"]))
+        news = [t["utc_time"] for _, t in m.new_rows(groups[day], mark)]
+        if news:
+            mark = max([mark] + news) if mark else max(news)
+    assert outbox.read().count() == len(alerting)
