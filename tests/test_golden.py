@@ -212,3 +212,12 @@ def test_unreadable_times_are_listed_for_winners_only(spark, feeds):
             dict(GOLDEN[2], utc_time="")]
     got = {(r.id, r.utc_time_text) for r in unreadable_times(payloads(spark, [payload_body(recs)]), feeds).collect()}
     assert got == {(110, "2024/02/30 00:00:00"), (109, "yesterday")}
+
+
+def test_extra_keys_count_only_within_their_payload(spark, feeds, store):
+    table, outbox = store()
+    with_extra = [dict(GOLDEN[0], id=401), dict({k: v for k, v in GOLDEN[0].items() if k != "extra"}, id=402)]
+    without_extra = [dict({k: v for k, v in GOLDEN[2].items() if k != "extra"}, id=403)]
+    got = run(spark, (table, outbox), feeds, [payload_body(with_extra), payload_body(without_extra)])
+    # 402 lacks a key its own payload has; 403's payload never has it.
+    assert sorted(r.id for r in got.collect()) == [401, 403]
