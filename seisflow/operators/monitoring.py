@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seisflow.operators.sizing import broadcast_if_small
@@ -228,3 +228,27 @@ SELECT f.feed_id, coalesce(s.n_payloads, 0)::BIGINT AS n_payloads, coalesce(s.n_
        coalesce(s.n_distinct_ids, 0)::BIGINT AS n_distinct_ids
 FROM feeds f LEFT JOIN s USING (feed_id) WHERE f.delivery = 'lines'
 """
+
+
+def feed_silence(payloads: DataFrame, feeds: DataFrame, max_age_hours: float = 24.0) -> DataFrame:
+    """Per feeds row: its latest accepted poll, hours from it to the latest poll of
+    the whole landing zone, and ``silent`` when that exceeds ``max_age_hours`` or
+    the feed has no accepted poll at all.
+
+    One pass over the payloads gives the per-feed latest times; the zone's end is
+    a window maximum over those rows, one per feed.
+    """
+    c = classify_payloads(payloads, feeds, envelope_keys(feeds))
+    per = (c.groupBy("feed_id")
+            .agg(F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("last_accepted_at"),
+                 F.max("fetched_at").alias("last_fetched_at"))
+            .withColumn("zone_end", F.max("last_fetched_at").over(Window.partitionBy())))
+    hours = (F.unix_seconds(F.col("zone_end")) - F.unix_seconds(F.col("last_accepted_at"))) / 3600.0
+    return (feeds.select("feed_id").join(per, "feed_id", "left")
+                 .select("feed_id", "last_accepted_at", hours.alias("hours_since_accepted"),
+                         (F.col("last_accepted_at").isNull() | (hours > F.lit(max_age_hours))).alias("silent")))
+
+
+def silent_feeds(spark: SparkSession, base_dir: str, max_age_hours: float = 24.0) -> DataFrame:
+    """Feeds that stopped delivering usable polls, to page on silent feeds."""
+    return feed_silence(*_landing(spark, base_dir), max_age_hours)

@@ -386,3 +386,22 @@ def test_daily_backfill_resumes_after_a_stop(spark, data_root, workspace):
         if news:
             mark = max([mark] + news) if mark else max(news)
     assert outbox.read().count() == len(alerting)
+
+
+def test_feed_silence(case):
+    d, m, payloads, feeds = case
+    last_acc, last_any = {}, {}
+    for pid, p in m.payloads.items():
+        t = model.naive_utc(p["fetched_at"])
+        last_any[p["feed_id"]] = max(last_any.get(p["feed_id"], t), t)
+        if m.reason[pid] is None:
+            last_acc[p["feed_id"]] = max(last_acc.get(p["feed_id"], t), t)
+    end = max(last_any.values())
+    want = {}
+    for f in m.feeds:
+        a = last_acc.get(f)
+        h = None if a is None else (end - a).total_seconds() / 3600.0
+        want[f] = (a, h, a is None or h > 24.0)
+    got = {r.feed_id: (r.last_accepted_at, r.hours_since_accepted, r.silent)
+           for r in monitoring.feed_silence(payloads, feeds).collect()}
+    assert got == want
