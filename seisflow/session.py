@@ -26,17 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or the checkpoint folder set
     on the SparkContext). Every executor and a restarted driver must see it, so a
-    machine-local folder will not do on a cluster. Raises when none is configured.
+    machine-local folder will not do on a cluster. Where none is configured, it is a
+    folder under the session's warehouse, which all executors share too.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder all executors can reach"
-        )
-    return found.rstrip("/")
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return found.rstrip("/") if found else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
