@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,7 @@ class WordTokenizer:
     are those of its words in order, and a word that occurs again is looked up.
     """
 
-    MOST_WORDS = 1_000_000  # kept in memory; beyond that the table starts afresh
+    MOST_WORDS = 700_000  # kept in memory; beyond that the table starts afresh
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -132,6 +133,12 @@ class WordTokenizer:
         return np.split(tokens, np.append(0, ends)[word_ends][:-1]) if len(texts) else []
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so words met by one task are known to the next."""
+    return WordTokenizer(path)
+
+
 @dataclass
 class Packer:
     """Cuts a run of documents into full sequences; only the last one may stay shorter."""
@@ -170,7 +177,7 @@ def pack(documents: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key"]
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = tokenizer_of(tokenizer_path)
         packer = Packer(TaskContext.get().partitionId() << 40, limit)
         for batch in batches:
             rows = []
