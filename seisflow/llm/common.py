@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seisflow.session import new_work_dir
 
@@ -34,6 +35,19 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_hash() -> Column:
+    """Tells rows that share a doc_id apart by their text."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def decided_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``kept`` names by (doc_id, text_hash), each once, with all columns."""
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_hash().alias("hash"))
+    named = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    return (rows.join(named, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("row.*"))
+
+
 def encoded(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8, nulls as empty."""
     return [b"" if x is None else x.encode() for x in column.to_pylist()]

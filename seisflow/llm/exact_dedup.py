@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import encoded, joined_bytes, prepare_batches, read_documents, staged
+from seisflow.llm.common import encoded, joined_bytes, prepare_batches, read_documents, staged, text_hash
 
 WINDOW = 32  # bytes that decide whether a chunk ends
 MIN_CHUNK, MAX_CHUNK = 256, 16384
@@ -102,16 +102,16 @@ def verified_seed(texts: DataFrame, size: int = IDENTIFIER_BYTES) -> int:
 
 
 def recipes(documents: DataFrame, seed: int, size: int = IDENTIFIER_BYTES) -> DataFrame:
-    """doc_id, text_sha256 and recipe of every row of (doc_id, text)."""
+    """doc_id, text_hash, text_sha256 and recipe of every row of (doc_id, text_hash, text)."""
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _normalised(batch.column(1))
+            texts = _normalised(batch.column(2))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()),
+                [batch.column(0), batch.column(1), pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()),
                  pa.array([b"".join(identifier(c, seed, size) for c in chunks) for chunks in chunked(texts)], pa.binary())],
-                ["doc_id", "text_sha256", "recipe"])
+                ["doc_id", "text_hash", "text_sha256", "recipe"])
 
-    return documents.mapInArrow(listed, "doc_id long, text_sha256 string, recipe binary")
+    return documents.mapInArrow(listed, "doc_id long, text_hash long, text_sha256 string, recipe binary")
 
 
 def exact_duplicates(documents: DataFrame, identifier_bytes: int = IDENTIFIER_BYTES) -> DataFrame:
@@ -120,17 +120,17 @@ def exact_duplicates(documents: DataFrame, identifier_bytes: int = IDENTIFIER_BY
     Texts are equal when identical after lower-casing A-Z; a null text counts as
     empty. Of equal texts the row with the largest doc_id stays (a null doc_id comes
     last), and of rows that repeat that doc_id exactly one. Columns: doc_id, keep_id,
-    group_size, kept, text_sha256. Other columns of ``documents`` are ignored; an
+    group_size, kept, text_sha256, text_hash. Other columns of ``documents`` are ignored; an
     empty table gives an empty result.
     """
     prepare_batches(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), F.col("text").cast("string"))
     seed = verified_seed(texts.select("text"), identifier_bytes)
     rows = staged(recipes(texts, seed, identifier_bytes).withColumn("row", F.monotonically_increasing_id()), "recipes")
     groups = rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
     return rows.join(groups, "recipe").select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256", "text_hash")
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

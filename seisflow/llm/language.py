@@ -120,14 +120,15 @@ class LanguageModel:
 
 
 def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred, score and ambiguous for every row of (doc_id, text)."""
+    """(row, text) with the text replaced by lang_pred, score and ambiguous."""
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores, ambiguous = model.predict(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                                              pa.array(ambiguous, pa.bool_())], ["doc_id", "lang_pred", "score", "ambiguous"])
+                                              pa.array(ambiguous, pa.bool_())], ["row", "lang_pred", "score", "ambiguous"])
 
-    return documents.mapInArrow(predicted, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    row = documents.select("row").schema
+    return documents.mapInArrow(predicted, row.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean"))
 
 
 def held_out() -> Column:
@@ -135,6 +136,19 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0, F.lit(False))
 
 
+def fitted(documents: DataFrame) -> LanguageModel:
+    """The model learnt from all documents with a label that are not held out."""
+    prepare_batches(documents.sparkSession)
+    return LanguageModel.fit(documents.where(~held_out() & F.col("doc_id").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string")))
+
+
+def recognised(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose language is certain, with all columns: neither
+    without letters nor ambiguous between two languages."""
+    rows = identified(documents.select(F.struct("*").alias("row"), F.col("text").cast("string")), fitted(documents))
+    return rows.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("row.*")
+
+
 def document_languages(documents: DataFrame) -> DataFrame:
     """The predicted language of every row of ``documents``.
 
@@ -144,10 +158,8 @@ def document_languages(documents: DataFrame) -> DataFrame:
     Columns: doc_id, held_out, lang_pred, score (0 to 1), ambiguous. Other columns are
     ignored, repeated rows are all returned, an empty table gives an empty result.
     """
-    prepare_batches(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model = LanguageModel.fit(documents.where(~held_out() & F.col("doc_id").isNotNull()).select("lang", "text"))
-    return identified(texts, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+    texts = documents.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string"))
+    return identified(texts, fitted(documents)).withColumnRenamed("row", "doc_id").select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def languages_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ and yields one link per member instead of all its pairs.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import encoded, prepare_batches, read_documents, staged
+from seisflow.llm.common import encoded, prepare_batches, read_documents, staged, text_hash
 from seisflow.llm.components import component_roots
 
 SHINGLE_WORDS = 3
@@ -47,16 +46,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, fingerprint and text_sha256 of every row of (doc_id, text)."""
+    """doc_id, text_hash and fingerprint of every row of (doc_id, text_hash, text)."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = encoded(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fingerprint(x, shingle_words) for x in texts], pa.int64()),
-                 pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string())],
-                ["doc_id", "fingerprint", "text_sha256"])
+            found = pa.array([fingerprint(x, shingle_words) for x in encoded(batch.column(2))], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "text_hash", "fingerprint"])
 
-    return documents.mapInArrow(hashed, "doc_id long, fingerprint long, text_sha256 string")
+    return documents.mapInArrow(hashed, "doc_id long, text_hash long, fingerprint long")
 
 
 def _labels(members: np.ndarray, max_bits: int) -> np.ndarray:
@@ -136,11 +132,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     component_id is the group's smallest doc_id (null if all are null), and ``kept``
     marks one row of each group: one with that doc_id. Null and blank texts have the
     fingerprint zero and are linked like any other. Columns: doc_id, fingerprint (16
-    hexadecimal digits), component_id, kept, text_sha256. Other columns of
+    hexadecimal digits), component_id, kept, text_hash. Other columns of
     ``documents`` are ignored; an empty table gives an empty result.
     """
     prepare_batches(documents.sparkSession)
-    rows = staged(fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), shingle_words)
+    rows = staged(fingerprints(documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), F.col("text").cast("string")), shingle_words)
                   .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     # Rows without a doc_id sort last, so they stand for a group only where it has no other.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
@@ -152,7 +148,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     component = placed.join(groups, "root").select("fingerprint", "stays")
     return rows.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.col("stays.doc_id").alias("component_id"), (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256")
+        F.col("stays.doc_id").alias("component_id"), (F.col("row") == F.col("stays.row")).alias("kept"), "text_hash")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
