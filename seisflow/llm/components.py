@@ -29,7 +29,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest chain, and nothing but one
     checksum a round reaches the Spark driver.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         edges = staged(_small_star(_large_star(edges).distinct()).distinct(), "components")
