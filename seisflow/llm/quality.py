@@ -40,10 +40,10 @@ class Rule:
 
 
 RULES = (
-    Rule("word length", "word_chars / n_words", 2.5, 12.0),
-    Rule("symbols per word", "n_symbols / n_words", 0.0, 0.3),
-    Rule("stop words per word", "n_stop_words / n_words", 0.01, 1.0),
-    Rule("repeated lines", "n_dup_lines / n_lines", 0.0, 0.5),
+    Rule("word length", "try_divide(word_chars, n_words)", 2.5, 12.0),
+    Rule("symbols per word", "try_divide(n_symbols, n_words)", 0.0, 0.3),
+    Rule("stop words per word", "try_divide(n_stop_words, n_words)", 0.01, 1.0),
+    Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", 0.0, 0.5),
     Rule("longest word", "longest_word", 1.0, 1000.0),
 )
 
@@ -100,7 +100,7 @@ def rule_report(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     Other columns of ``documents`` are ignored; an empty table gives an empty result.
     """
     broken = F.array_compact(F.array(*(
-        F.when(F.expr(f"n_words = 0 OR NOT ({r.measure} BETWEEN {r.low} AND {r.high})"), F.lit(r.name)) for r in rules)))
+        F.when(F.expr(f"NOT coalesce({r.measure} BETWEEN {r.low} AND {r.high}, false)"), F.lit(r.name)) for r in rules)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

@@ -156,7 +156,8 @@ def secret_findings(documents: DataFrame, labelled: DataFrame | None = None, pat
     path = F.col(path_col).cast("string") if path_col in documents.columns else F.lit("")
     texts = documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"),
                              F.col("text").cast("string"), path.alias("path"))
-    common = corpus_words(texts.select("text")).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    # Written first, so the driver gets the dictionary and not every task's candidates for it.
+    common = staged(corpus_words(texts.select("text")).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS), "dictionary").collect()
     found = staged(findings(texts, Wording({r["word"]: r["n"] for r in common})), "secret-findings")
     judged = _judged(found, labelled if labelled is not None else clear_cases(found))
     return judged.select("doc_id", "text_hash", "start", "end", "score", (F.col("score") >= 0.5).alias("secret"))
