@@ -25,7 +25,7 @@ def conform_columns(df: DataFrame) -> DataFrame:
 
     Input columns: id, state, utc_time (timestamp), reference, magnitude, scale,
     latitude, longitude, depth under their feed names. Failing values are null in
-    the typed columns. Checks, in order: id and state within 32 bits, rounded
+    the typed columns. Checks, in order: the field named in an ``unreadable`` column, id and state within 32 bits, rounded
     magnitude, latitude, longitude and depth within their decimals, reference and
     scale within their byte limits.
     """
@@ -48,6 +48,8 @@ def conform_columns(df: DataFrame) -> DataFrame:
         (F.coalesce(scale_long, F.lit(False)), "scale too long"),
     ]
     error = None
+    if "unreadable" in df.columns:
+        error = F.when(F.col("unreadable").isNotNull(), F.concat(F.lit("unreadable "), F.col("unreadable")))
     for cond, msg in checks:
         error = F.when(cond, F.lit(msg)) if error is None else error.when(cond, F.lit(msg))
     return df.withColumns({

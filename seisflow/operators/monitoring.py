@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from seisflow.operators.sizing import broadcast_if_small
 from seisflow.plans.feed import first_seen, landed_records, with_event_time
-from seisflow.session import prepare_session
-from seisflow.sources.payloads import classify_payloads, envelope_keys, time_patterns
+from seisflow.session import new_work_dir, prepare_session
+from seisflow.sources.payloads import classify_payloads, envelope_keys, time_patterns, whole_number
 from seisflow.sources.tables import read_feeds, read_table
 
 # Duplicated payload ids up to this count are broadcast to pick out their rows.
@@ -22,9 +22,8 @@ def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _record_ids(classified: DataFrame) -> DataFrame:
     """(payload_id, feed_id, id) per record of an accepted payload; copies repeat."""
-    ids = F.transform(F.col("records"), lambda r: F.element_at(r, F.lit("id")).try_cast("bigint"))
-    return (classified.where(F.col("reason").isNull())
-                      .select("payload_id", "feed_id", F.explode(ids).alias("id")))
+    ids = F.transform(F.col("records"), lambda r: whole_number(F.element_at(r, F.lit("id"))))
+    return classified.select("payload_id", "feed_id", F.explode(ids).alias("id"))
 
 
 def landing_stats(classified: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def landing_stats(classified: DataFrame) -> DataFrame:
     items = F.concat(
         F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("id"))),
         F.coalesce(F.transform(F.col("records"), lambda r, i: F.struct(
-            i.cast("int").alias("pos"), F.element_at(r, F.lit("id")).try_cast("bigint").alias("id"))),
+            i.cast("int").alias("pos"), whole_number(F.element_at(r, F.lit("id"))).alias("id"))),
             F.array().cast("array<struct<pos:int,id:bigint>>")))
     rows = classified.select("payload_id", "feed_id", "reason", "fetched_at",
                              F.size("records").alias("n"), F.explode(items).alias("item"))
@@ -99,14 +98,15 @@ def polls_without_news(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     the join back to the records is a sort-merge join whose hot keys adaptive
     execution splits.
     """
-    c = classify_payloads(payloads, feeds, envelope_keys(feeds)).where(F.col("reason").isNull())
+    c = classify_payloads(payloads, feeds, envelope_keys(feeds))
     pos_ids = F.transform(F.col("records"), lambda r, i: F.struct(
-        i.cast("int").alias("pos"), F.element_at(r, F.lit("id")).try_cast("bigint").alias("id")))
+        i.cast("int").alias("pos"), whole_number(F.element_at(r, F.lit("id"))).alias("id")))
     # The slim records feed both the first-poll aggregate and the join back to
-    # it; they are written once to the checkpoint folder so bodies parse once.
-    recs = (c.select("payload_id", "feed_id", F.explode(pos_ids).alias("r"))
-             .select("payload_id", "feed_id", "r.pos", "r.id")
-             .checkpoint(eager=True))
+    # it; they are written once to the shared folder so bodies parse once.
+    path = new_work_dir(payloads.sparkSession, "polled-ids")
+    (c.select("payload_id", "feed_id", F.explode(pos_ids).alias("r"))
+      .select("payload_id", "feed_id", "r.pos", "r.id").write.parquet(path))
+    recs = payloads.sparkSession.read.parquet(path)
     first = (recs.where(F.col("id").isNotNull()).groupBy("feed_id", "id")
                  .agg(F.min("payload_id").alias("first_payload_id")))
     flagged = (recs.join(first, ["feed_id", "id"], "left")

@@ -95,9 +95,9 @@ def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = No
 def quarantine_rows(payloads: DataFrame, feeds: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Rejected payloads, one row per payload_id: payload_id, feed_id, status, reason."""
     c = classify_payloads(payloads, feeds, envelope_keys(feeds)) if classified is None else classified
-    return (c.where(F.col("reason").isNotNull())
-             .select("payload_id", "feed_id", "status", "reason")
-             .dropDuplicates(["payload_id"]))
+    # The filter comes last: pushed below the parse it would parse every body twice.
+    return (c.select("payload_id", "feed_id", "status", "reason")
+             .dropDuplicates(["payload_id"]).where(F.col("reason").isNotNull()))
 
 
 def alert_messages(rows: DataFrame, feeds: DataFrame, by_part: bool = False) -> DataFrame:
@@ -202,13 +202,13 @@ class Loader:
             appended = []
             if first["n"] > 0:
                 self.log.record(load_id, BATCH, APPENDING, first_mark)
-                appended.append(self._append(load_id, BATCH, staged, first_mark, resuming, first["n"]))
+                appended.append(self._append(load_id, BATCH, staged, first_mark, resuming))
                 self._alert(load_id, staged, resuming)
             self.log.record(load_id, BATCH, DONE, first_mark)
         else:
             # One row per part (fetch day) reaches the driver, in part order.
             parts = (staged.groupBy("_part", "_part_order")
-                           .agg(F.min("_mark").alias("_mark"), F.count(F.lit(1)).alias("n"))
+                           .agg(F.min("_mark").alias("_mark"))
                            .orderBy("_part_order").collect())
             todo = [p for p in parts if DONE not in steps.get(safe_name(p["_part"]), set())]
             # Every part's messages are built in one job; each part then copies its own.
@@ -220,7 +220,7 @@ class Loader:
                 rows = staged.where(F.col("_part") == F.lit(name))
                 resuming = APPENDING in steps.get(safe_name(name), set())
                 self.log.record(load_id, name, APPENDING, p["_mark"])
-                appended.append(self._append(load_id, name, rows, p["_mark"], resuming, p["n"]))
+                appended.append(self._append(load_id, name, rows, p["_mark"], resuming))
                 if name in alerting_parts:
                     self.outbox.write_once(messages.where(F.col("_part") == F.lit(name)),
                                            check_written=resuming)
@@ -234,15 +234,14 @@ class Loader:
         return out
 
     def _append(self, load_id: str, name: str, rows: DataFrame, mark: int | None,
-                resuming: bool, n_rows: int | None = None) -> DataFrame:
+                resuming: bool) -> DataFrame:
         if resuming:
             # A previous attempt stopped during this append: add only what is missing.
             present = self.table.newer_rows(mark).select("id", "utc_time")
             path = f"{self._load_dir(load_id)}/resumed-{safe_name(name)}-{uuid.uuid4().hex[:12]}"
             rows.join(present, ["id", "utc_time"], "left_anti").write.parquet(path)
             rows = self.spark.read.parquet(path)
-            n_rows = None
-        self.table.append(rows, n_rows)
+        self.table.append(rows)
         return rows
 
     def _messages(self, load_id: str, rows: DataFrame) -> DataFrame:

@@ -39,10 +39,8 @@ def create_event_table(spark: SparkSession, rows: DataFrame, path: str) -> DataF
     """
     prepare_session(spark)
     table = EventTable(spark, path)
-    table.create()
-    rows = rows.select(*EVENT_COLUMNS)
-    # Counting first lets a small table skip the range sampling of the layout.
-    table.append(rows, rows.count())
+    if table.create():
+        table.append(rows.select(*EVENT_COLUMNS))
     return table.read()
 
 

@@ -22,9 +22,6 @@ from seisflow.sinks import files
 PARTITION_COLUMN = "event_date"
 TABLE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
 
-# Appends of at most this many rows are written by a single task.
-SMALL_APPEND_ROWS = 500_000
-
 
 class EventTable:
     def __init__(self, spark: SparkSession, path: str, layout_partitions: int | None = None):
@@ -59,35 +56,33 @@ class EventTable:
         """The nine stored columns."""
         return self.read().select(*EVENT_COLUMNS)
 
-    def laid_out(self, df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    def laid_out(self, df: DataFrame) -> DataFrame:
         """Rows with ``event_date``, range-partitioned and sorted by time.
 
         Range partitioning on (event_date, utc_time) spreads a busy day over
         several writers and keeps every file a narrow time slice, which is what
-        lets a time filter skip files and row groups. An append known to be small
-        (``n_rows`` up to ``SMALL_APPEND_ROWS``) is written by one sorted task,
-        skipping the range sampling.
+        lets a time filter skip files and row groups. Adaptive execution merges the
+        ranges of a small append.
         """
         rows = df.select(*EVENT_COLUMNS).withColumn(PARTITION_COLUMN, F.to_date("utc_time"))
         keys = [F.col(PARTITION_COLUMN), F.col("utc_time")]
-        if n_rows is not None and n_rows <= SMALL_APPEND_ROWS:
-            return rows.coalesce(1).sortWithinPartitions(*keys)
         if self.layout_partitions:
             rows = rows.repartitionByRange(self.layout_partitions, *keys)
         else:
             rows = rows.repartitionByRange(*keys)
         return rows.sortWithinPartitions(*keys)
 
-    def append(self, df: DataFrame, n_rows: int | None = None) -> None:
+    def append(self, df: DataFrame) -> None:
         """Append rows (matched to the stored columns by name) in one write."""
-        (self.laid_out(df, n_rows).write.mode("append")
+        (self.laid_out(df).write.mode("append")
              .partitionBy(PARTITION_COLUMN).parquet(self.path))
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole contents in one overwrite.
 
         The new contents are written to a sibling folder first; only when that
-        write has succeeded is it swapped in, so ``df`` may read this table.
+        write has succeeded is it swapped in, so ``df`` may read this table. If the
+        swap fails, the old contents are put back in place.
         """
         token = uuid.uuid4().hex[:12]
         staged = f"{self.path}.next-{token}"
@@ -96,7 +91,13 @@ class EventTable:
         retired = f"{self.path}.old-{token}"
         if self.exists():
             files.rename(self.spark, self.path, retired)
-        files.rename(self.spark, staged, self.path)
+            try:
+                files.rename(self.spark, staged, self.path)
+            except Exception:
+                files.rename(self.spark, retired, self.path)
+                raise
+        else:
+            files.rename(self.spark, staged, self.path)
 
     def mark_micros(self) -> int | None:
         """Latest stored utc_time as epoch micros, reading only the newest day.

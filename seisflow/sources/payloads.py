@@ -2,10 +2,9 @@
 
 A payload is one polled response: ``payload_id, feed_id, url, status, fetched_at,
 body``. A good body is a JSON object whose feed's envelope key holds an array of
-records, newest first. Every landed row is parsed where it lies; bodies are only
-moved when the landing files give fewer splits than there are cores (see
-``spread_for_parsing``). Copies of a payload, landed twice, are collapsed later
-on slim columns or by the first-seen rule, which makes identical copies tie.
+records, newest first. Every landed row is parsed where it lies. Copies of a payload,
+landed twice, are collapsed later on slim columns or by the first-seen rule, which
+makes identical copies tie.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import types as T
 
 from seisflow.config import DOUBLE_FIELDS, INTEGER_FIELDS, TEXT_FIELDS
 
-_CORRUPT = "_unparsed_body"
-
 # Reasons a payload is set aside, in the order they are tested.
 REASON_BAD_STATUS = "bad status"
 REASON_NOT_JSON = "not json"
@@ -79,9 +76,13 @@ def record_value(record: Column, key: str | Column) -> Column:
     return value_text(F.element_at(record, k))
 
 
-def is_missing_value(raw: Column) -> Column:
-    """Null, absent or NaN, from a raw parsed value."""
-    return F.coalesce(raw, F.lit("NaN")).isin("NaN", '"NaN"')
+def is_missing_value(raw: Column, key: Column) -> Column:
+    """Null, absent or NaN, from the raw parsed value of ``key``.
+
+    Outside the numeric fields NaN written as text is text like any other.
+    """
+    numeric = key.isin(*INTEGER_FIELDS, *DOUBLE_FIELDS)
+    return raw.isNull() | (raw == '"NaN"') | (numeric & (raw == "NaN"))
 
 
 def normalised_record(record: Column) -> Column:
@@ -89,20 +90,8 @@ def normalised_record(record: Column) -> Column:
     return F.transform_values(record, lambda k, v: value_text(v))
 
 
-def spread_for_parsing(payloads: DataFrame) -> DataFrame:
-    """Spread landed rows over all cores when the files give fewer splits than that.
-
-    JSON parsing is the costly step of every landing job. A landing zone of many
-    files already arrives in many splits and is left alone; a few large,
-    unsplittable files are dealt round-robin before parsing.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
-
-
-def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | None = None,
+                      parse_partitions: int | None = None) -> DataFrame:
     """Parse every landed row and decide whether the load accepts it.
 
     Output: the payload columns except ``body``, plus the feed's ``envelope_key``,
@@ -112,33 +101,28 @@ def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | N
     accepted). Values are text: strings decoded, numbers as decimal text, JSON
     null as a null value; absent keys are absent from the map. Read values with
     ``record_value``, which also unquotes NaN and infinities.
+
+    Bodies are parsed where they land. ``parse_partitions`` deals the rows to so many
+    partitions first, for a landing zone of few, large files.
     """
     keys = envelope_keys(feeds) if keys is None else keys
-    schema = T.StructType([T.StructField(k, T.ArrayType(RECORD_TYPE)) for k in keys]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json("body", schema, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-        "allowNonNumericNumbers": "true"})
+    # As the only element of an array, a body followed by more text, or by another
+    # object, does not parse to exactly one object.
+    body = T.StructType([T.StructField(k, T.ArrayType(RECORD_TYPE)) for k in keys] or [T.StructField("_", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(body), {"allowNonNumericNumbers": "true"})
     cfg = feeds.select("feed_id", "envelope_key", "time_pattern", "threshold")
-    if not payloads.isStreaming:
-        payloads = spread_for_parsing(payloads)
+    if parse_partitions:
+        payloads = payloads.repartition(parse_partitions)
     joined = payloads.join(cfg, "feed_id", "left").withColumn("_parsed", parsed)
 
-    envelope = None
+    envelope = F.lit(None).cast(T.ArrayType(RECORD_TYPE))
     for k in keys:
-        branch = F.col("_parsed").getField(k)
-        cond = F.col("envelope_key") == F.lit(k)
-        envelope = F.when(cond, branch) if envelope is None else envelope.when(cond, branch)
-    envelope = F.lit(None).cast(T.ArrayType(RECORD_TYPE)) if envelope is None else envelope
-
+        envelope = F.when(F.col("envelope_key") == F.lit(k), F.get("_parsed", F.lit(0)).getField(k)).otherwise(envelope)
     status_ok = F.col("status").isNull() | F.col("status").between(200, 299)
-    clean_parse = F.col("_parsed").isNotNull() & F.col("_parsed").getField(_CORRUPT).isNull()
-    # Only rows already rejected are re-read, to tell broken JSON from a wrong shape.
-    is_object = F.from_json("body", "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
+    is_object = F.coalesce((F.size("_parsed") == 1) & F.get("_parsed", F.lit(0)).isNotNull(), F.lit(False))
     reason = (F.when(~status_ok, F.lit(REASON_BAD_STATUS))
-               .when(clean_parse & F.col("_envelope").isNotNull(), F.lit(None).cast("string"))
-               .when(is_object, F.lit(REASON_NO_ENVELOPE))
-               .otherwise(F.lit(REASON_NOT_JSON)))
+               .when(~is_object, F.lit(REASON_NOT_JSON))
+               .when(F.col("_envelope").isNull(), F.lit(REASON_NO_ENVELOPE)))
     return (joined.withColumn("_envelope", envelope)
                   .withColumn("reason", reason)
                   .withColumn("records", F.when(F.col("reason").isNull(), F.col("_envelope")))
@@ -154,7 +138,7 @@ def payload_keys(records: Column) -> Column:
 def missing_keys(record: Column, keys: Column) -> Column:
     """Keys of the payload's union that ``record`` lacks or holds as null or NaN,
     plus utc_time when it is the empty string; sorted by byte order."""
-    absent = F.filter(keys, lambda k: is_missing_value(F.element_at(record, k)))
+    absent = F.filter(keys, lambda k: is_missing_value(F.element_at(record, k), k))
     empty_time = F.when(F.element_at(record, F.lit("utc_time")) == F.lit(""),
                         F.array(F.lit("utc_time"))).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_union(absent, empty_time))
@@ -169,16 +153,24 @@ def explode_records(classified: DataFrame, keep: tuple[str, ...] = ("fetched_at"
     the payload's key union never travels with every record. ``with_keys`` also
     keeps the union as ``payload_keys``.
     """
-    acc = classified.where(F.col("reason").isNull()).withColumn("_keys", payload_keys(F.col("records")))
+    # Rejected payloads have no records and go after the explode: a filter on the
+    # reason would move below the parse and have every body parsed twice.
+    acc = classified.withColumn("_keys", payload_keys(F.col("records")))
     items = F.transform(F.col("records"), lambda r: F.struct(r.alias("record"),
                                                                missing_keys(r, F.col("_keys")).alias("missing")))
     cols = ["payload_id", "feed_id", *keep] + (["_keys"] if with_keys else [])
-    out = (acc.select(*cols, F.posexplode(items).alias("pos", "_item"))
+    out = (acc.select(*cols, F.posexplode_outer(items).alias("pos", "_item")).where("pos IS NOT NULL")
               .select(*cols, F.col("pos").cast("int").alias("pos"),
                       F.col("_item.record").alias("record"), F.col("_item.missing").alias("missing")))
     return out.withColumnRenamed("_keys", "payload_keys") if with_keys else out
 
 
+def whole_number(text: Column) -> Column:
+    """A whole number of 64 bits, also when written with a fraction of zero; else null."""
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact).try_cast("bigint")
+
+
 def typed_fields(record: Column) -> dict[str, Column]:
     """The nine known fields of a record map, typed.
 
@@ -187,7 +179,7 @@ def typed_fields(record: Column) -> dict[str, Column]:
     """
     out: dict[str, Column] = {}
     for f in INTEGER_FIELDS:
-        out[f] = F.element_at(record, F.lit(f)).try_cast("bigint")
+        out[f] = whole_number(F.element_at(record, F.lit(f)))
     for f in TEXT_FIELDS:
         out[f] = record_value(record, f)
     for f in DOUBLE_FIELDS:
@@ -196,10 +188,18 @@ def typed_fields(record: Column) -> dict[str, Column]:
     return out
 
 
+def unreadable_field(record: Column) -> Column:
+    """The first numeric field that holds a value which is no number of its type, or null."""
+    typed = typed_fields(record)
+    return F.coalesce(*(F.when((record_value(record, f) != "NaN") & typed[f].isNull(), F.lit(f)) for f in (*INTEGER_FIELDS, *DOUBLE_FIELDS)))
+
+
 def with_typed_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """``records`` with the typed fields, and ``unreadable`` for a load to fail on."""
     typed = typed_fields(F.col(record_col))
     return records.withColumns({
         "id": typed["id"], "state": typed["state"], "utc_time_text": typed["utc_time"],
         "reference": typed["reference"], "magnitude": typed["magnitude"], "scale": typed["scale"],
         "latitude": typed["latitude"], "longitude": typed["longitude"], "depth": typed["depth"],
+        "unreadable": unreadable_field(F.col(record_col)),
     })
