@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import prepare_batches
+from seisflow.llm.common import prepare_batches, staged
 
 MIN_PAGES = 5  # a template shows only in several pages
 VALID_SHARE = 0.5  # of a host's pages that hold a template's class
@@ -153,7 +153,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     prepare_batches(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    found = templates(rows.select(F.xxhash64("page_id", "url").alias("page"), "host", "html"))
+    # Written first, so the join knows the templates' size and need not shuffle pages by host where they are small.
+    found = staged(templates(rows.select(F.xxhash64("page_id", "url").alias("page"), "host", "html")), "templates")
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
