@@ -38,7 +38,7 @@ def conform_columns(df: DataFrame) -> DataFrame:
     ref_long = F.octet_length("reference") > VARCHAR_LIMITS["reference_bytes"]
     scale_long = F.octet_length("scale") > VARCHAR_LIMITS["scale_bytes"]
     checks = [
-        (F.col("id").isNotNull() & id_int.isNull(), "id out of range"),
+        (id_int.isNull(), "id out of range"),
         (F.col("state").isNotNull() & state_int.isNull(), "state out of range"),
         (F.col("magnitude").isNotNull() & mag.isNull(), "magnitude overflow"),
         (F.col("latitude").isNotNull() & lat.isNull(), "latitude overflow"),

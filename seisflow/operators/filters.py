@@ -13,16 +13,21 @@ def missing_value(c: Column, numeric: bool) -> Column:
     return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
 
 
-def drop_incomplete(df: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (),
-                    time_text: str | None = "utc_time") -> DataFrame:
-    """Remove rows that miss any of ``fields``: null, NaN in a ``numeric`` field, or an
-    empty event time text. Empty or blank text elsewhere is a value and is kept."""
+def holds_all(fields: Sequence[str], numeric: Sequence[str] = (), time_text: str | None = "utc_time") -> Column:
+    """Whether a row holds every one of ``fields`` (see ``drop_incomplete``)."""
     cond = F.lit(True)
     for f in fields:
         cond = cond & ~missing_value(F.col(f), f in numeric)
     if time_text is not None:
         cond = cond & (F.col(time_text) != F.lit(""))
-    return df.where(cond)
+    return F.coalesce(cond, F.lit(False))
+
+
+def drop_incomplete(df: DataFrame, fields: Sequence[str], numeric: Sequence[str] = (),
+                    time_text: str | None = "utc_time") -> DataFrame:
+    """Remove rows that miss any of ``fields``: null, NaN in a ``numeric`` field, or an
+    empty event time text. Empty or blank text elsewhere is a value and is kept."""
+    return df.where(holds_all(fields, numeric, time_text))
 
 
 def mark_literal(mark_micros: int | None) -> Column | None:

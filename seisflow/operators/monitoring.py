@@ -29,24 +29,27 @@ def _record_ids(classified: DataFrame) -> DataFrame:
 def landing_stats(classified: DataFrame) -> DataFrame:
     """Per feed: payloads, rejected, empty, records, distinct ids, latest poll.
 
-    Each landed row becomes one row for the payload itself plus one per record
-    (position and id); every count is then a distinct count, so copies of a
-    payload count once, and the bodies are parsed in a single pass.
+    Each landed row becomes one slim row for the payload and one per distinct event id
+    in it. Equal ones are merged before and after the shuffle, so copies of a payload
+    and events delivered again count once, and plain sums remain.
     """
+    ids = F.array_distinct(F.transform("records", lambda r: whole_number(F.element_at(r, F.lit("id")))))
     items = F.concat(
-        F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("id"))),
-        F.coalesce(F.transform(F.col("records"), lambda r, i: F.struct(
-            i.cast("int").alias("pos"), whole_number(F.element_at(r, F.lit("id"))).alias("id"))),
-            F.array().cast("array<struct<pos:int,id:bigint>>")))
-    rows = classified.select("payload_id", "feed_id", "reason", "fetched_at",
-                             F.size("records").alias("n"), F.explode(items).alias("item"))
-    accepted = F.col("reason").isNull()
-    return rows.groupBy("feed_id").agg(
-        F.countDistinct("payload_id").alias("n_payloads"),
-        F.countDistinct(F.when(~accepted, F.col("payload_id"))).alias("n_rejected"),
-        F.countDistinct(F.when(accepted & (F.col("n") == 0), F.col("payload_id"))).alias("n_empty"),
-        F.countDistinct("payload_id", "item.pos").alias("n_records"),
-        F.countDistinct("item.id").alias("n_distinct_ids"),
+        F.array(F.struct(F.col("payload_id").alias("payload"), F.lit(None).cast("bigint").alias("event"))),
+        F.coalesce(F.transform(F.array_compact(ids), lambda i: F.struct(F.lit(None).cast("bigint").alias("payload"), i.alias("event"))),
+                   F.array().cast("array<struct<payload:bigint,event:bigint>>")))
+    # The number of records is null for a rejected payload.
+    rows = classified.select("feed_id", "fetched_at", F.when(F.col("reason").isNull(), F.size("records")).alias("n"),
+                             F.explode(items).alias("item"))
+    once = (rows.groupBy("feed_id", "item.payload", "item.event")
+                .agg(F.max("n").alias("n"), F.max("fetched_at").alias("fetched_at")))
+    is_payload = F.col("payload").isNotNull()
+    return once.groupBy("feed_id").agg(
+        F.count("payload").alias("n_payloads"),
+        F.count_if(is_payload & F.col("n").isNull()).alias("n_rejected"),
+        F.count_if(is_payload & (F.col("n") == 0)).alias("n_empty"),
+        F.sum(F.when(is_payload, F.col("n"))).alias("n_records"),
+        F.count("event").alias("n_distinct_ids"),
         F.max("fetched_at").alias("last_fetched_at"))
 
 

@@ -27,16 +27,14 @@ from seisflow.sources.payloads import (classify_payloads, envelope_keys, explode
 
 def landed_records(payloads: DataFrame, feeds: DataFrame,
                    keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
-                   classified: DataFrame | None = None) -> DataFrame:
+                   with_rejected: bool = False) -> DataFrame:
     """Typed records of accepted payloads, with ``missing`` keys and ``complete``.
 
     Copies of a payload (landed twice) both appear; the first-seen rule makes
-    them tie, and they collapse there. ``classified`` reuses payloads already
-    parsed by ``classify_payloads``.
+    them tie, and they collapse there. ``with_rejected`` as in ``explode_records``.
     """
-    if classified is None:
-        classified = classify_payloads(payloads, feeds, envelope_keys(feeds))
-    recs = with_typed_fields(explode_records(classified, keep=keep))
+    classified = classify_payloads(payloads, feeds, envelope_keys(feeds))
+    recs = with_typed_fields(explode_records(classified, keep=keep, with_rejected=with_rejected))
     return recs.withColumn("complete", F.size("missing") == 0)
 
 
@@ -56,7 +54,21 @@ def with_event_time(df: DataFrame, patterns: Sequence[str], strict: bool = True)
 
 def checked_winners(payloads: DataFrame, feeds: DataFrame, group_cols: Sequence[str] = (),
                     keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
-                    strict: bool = True, classified: DataFrame | None = None) -> DataFrame:
+                    strict: bool = True) -> DataFrame:
     """First-seen records with their parsed time and ``complete`` flag."""
-    recs = landed_records(payloads, feeds, keep=keep, classified=classified)
+    recs = landed_records(payloads, feeds, keep=keep)
     return with_event_time(first_seen(recs, group_cols), time_patterns(feeds), strict=strict)
+
+
+def sorted_out(payloads: DataFrame, feeds: DataFrame, group_cols: Sequence[str] = (),
+               keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold")) -> DataFrame:
+    """What a load takes and what it sets aside, from one parse and one shuffle.
+
+    Rows without a ``reason`` are complete first-seen records with their event time;
+    the others are rejected payloads, once each, with ``status`` and ``reason``.
+    """
+    recs = landed_records(payloads, feeds, keep=(*keep, "status", "reason"), with_rejected=True)
+    recs = recs.withColumn("_rejected", F.when(F.col("reason").isNotNull(), F.col("payload_id")))
+    found = first_seen(recs, [*group_cols, "_rejected"]).where(F.col("complete") | F.col("_rejected").isNotNull())
+    return (with_event_time(found, time_patterns(feeds))
+            .drop("_rejected", "record", "missing", "utc_time_text"))

@@ -21,7 +21,7 @@ from seisflow.functions.timeparse import parse_time
 from seisflow.operators.dedup import FEED_ORDER, first_per_key
 from seisflow.operators.alerts import (alert_digest, alert_gate, alert_lines, alert_message,
                                        alerting_rows)
-from seisflow.operators.filters import drop_incomplete, filter_above, filter_newer
+from seisflow.operators.filters import drop_incomplete, filter_above, filter_newer, holds_all
 from seisflow.operators.mark import mark_micros
 from seisflow.session import prepare_session
 from seisflow.sources.tables import read_feeds, read_table
@@ -36,10 +36,12 @@ def clean_first_seen(records: DataFrame, fields: Sequence[str] = FLAT_RECORD_FIE
     """First record per id in ``order``, kept only if complete; ``utc_time`` parsed.
 
     The time text column ``utc_time`` is replaced by the parsed timestamp and the
-    text kept as ``utc_time_text``. Unreadable text on a winner fails the job.
+    text kept as ``utc_time_text``. Unreadable text on a winner, complete or not, fails the job.
     """
     winners = first_per_key(records, ["id"], order)
-    complete = drop_incomplete(winners, fields, numeric, time_text="utc_time")
+    # One condition for both: the time is read before completeness is looked at.
+    read = parse_time(F.col("utc_time"), pattern)
+    complete = winners.where(F.when(read.isNull(), F.lit(False)).otherwise(holds_all(fields, numeric)))
     return (complete.withColumnRenamed("utc_time", "utc_time_text")
                     .withColumn("utc_time", parse_time(F.col("utc_time_text"), pattern)))
 

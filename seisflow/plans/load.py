@@ -33,7 +33,7 @@ from seisflow.functions.conform import conformed
 from seisflow.operators.alerts import alert_digest, alert_lines, alert_message, alerting_rows
 from seisflow.operators.filters import newer_than
 from seisflow.operators.sizing import broadcast_if_small
-from seisflow.plans.feed import checked_winners
+from seisflow.plans.feed import checked_winners, sorted_out
 from seisflow.session import prepare_session
 from seisflow.sinks.event_table import EventTable
 from seisflow.sinks.load_log import APPENDING, DONE, FAILED, STAGED, LoadLog, safe_name
@@ -57,6 +57,27 @@ class Part:
     label: Column
 
 
+# Groups of a load whose running marks one task works out in order.
+GROUPS_PER_SPAN = 4096
+
+
+def marks_before(groups: DataFrame, mark_micros: int | None) -> DataFrame:
+    """``groups`` with ``_mark``: the greatest ``_latest`` of the groups before each in
+    ``_part_order``, or the given mark if that is greater.
+
+    Groups are taken in spans of their order: first the running maximum over whole
+    spans, then over the groups within each span, so no task orders all groups.
+    """
+    groups = groups.withColumn("_span", F.floor(F.col("_part_order") / F.lit(GROUPS_PER_SPAN)))
+    earlier = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (groups.groupBy("_span").agg(F.max("_latest").alias("_top"))
+                   .select("_span", F.max("_top").over(earlier).alias("_earlier")))
+    within = Window.partitionBy("_span").orderBy("_part_order").rowsBetween(Window.unboundedPreceding, -1)
+    return (groups.withColumn("_within", F.max("_latest").over(within)).join(spans, "_span")
+                  .withColumn("_mark", F.greatest(F.lit(mark_micros).cast("bigint"), F.unix_micros("_earlier"),
+                                                  F.unix_micros("_within"))))
+
+
 def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = None,
              max_groups_broadcast: int = 1_000_000) -> DataFrame:
     """Complete winners newer than their mark, converted to stored types.
@@ -75,13 +96,8 @@ def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = No
         per_group = (complete.groupBy(part.column)
                              .agg(F.max("utc_time").alias("_latest"))
                              .withColumn("_part_order", part.order))
-        # One row per group: the running maximum of the groups before it.
-        before = Window.orderBy("_part_order").rowsBetween(Window.unboundedPreceding, -1)
-        base = F.lit(mark_micros).cast("bigint")
-        marks = per_group.select(
-            part.column, "_part_order",
-            F.greatest(base, F.unix_micros(F.max("_latest").over(before))).alias("_mark"))
-        marks = broadcast_if_small(marks, max_groups_broadcast)
+        marks = broadcast_if_small(marks_before(per_group, mark_micros).select(part.column, "_part_order", "_mark"),
+                                   max_groups_broadcast)
         fresh = (complete.join(marks, part.column, "inner")
                          .where(F.col("_mark").isNull()
                                 | (F.col("utc_time") > F.timestamp_micros(F.col("_mark"))))
@@ -92,9 +108,9 @@ def new_rows(winners: DataFrame, mark_micros: int | None, part: Part | None = No
     return conformed(fresh, keep=keep)
 
 
-def quarantine_rows(payloads: DataFrame, feeds: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def quarantine_rows(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Rejected payloads, one row per payload_id: payload_id, feed_id, status, reason."""
-    c = classify_payloads(payloads, feeds, envelope_keys(feeds)) if classified is None else classified
+    c = classify_payloads(payloads, feeds, envelope_keys(feeds))
     # The filter comes last: pushed below the parse it would parse every body twice.
     return (c.select("payload_id", "feed_id", "status", "reason")
              .dropDuplicates(["payload_id"]).where(F.col("reason").isNotNull()))
@@ -148,25 +164,22 @@ class Loader:
         """
         mark = self.table.mark_micros()
         group_cols = [part.column] if part is not None else []
-        # Parsed once, used for the quarantine and the rows; lost blocks are recomputed.
-        classified = classify_payloads(payloads, self.feeds, envelope_keys(self.feeds)).persist()
-        try:
-            winners = checked_winners(payloads, self.feeds, group_cols=group_cols, keep=keep,
-                                      classified=classified)
-            rows = new_rows(winners, mark, part)
-            # Every attempt stages into its own folder; the marker names the one that counts.
-            d = self._load_dir(load_id)
-            attempt = uuid.uuid4().hex[:12]
-            quarantine_rows(payloads, self.feeds, classified).write.parquet(f"{d}/quarantine-{attempt}")
-            if by_part:
-                # Contiguous runs of parts per task: few files per part, and a
-                # large part still spread over several tasks.
-                rows = rows.repartitionByRange("_part_order", "payload_id", "pos")
-                rows.write.partitionBy("_part").parquet(f"{d}/rows-{attempt}")
-            else:
-                rows.write.parquet(f"{d}/rows-{attempt}")
-        finally:
-            classified.unpersist()
+        # Every attempt stages into its own folder; the marker names the one that counts.
+        d = self._load_dir(load_id)
+        attempt = uuid.uuid4().hex[:12]
+        # Written once: the quarantine, the marks of the parts and the new rows all follow from it.
+        sorted_out(payloads, self.feeds, group_cols, keep).write.parquet(f"{d}/sorted-{attempt}")
+        found = self.spark.read.parquet(f"{d}/sorted-{attempt}")
+        (found.where(F.col("reason").isNotNull()).select("payload_id", "feed_id", "status", "reason")
+              .write.parquet(f"{d}/quarantine-{attempt}"))
+        rows = new_rows(found.where(F.col("reason").isNull()), mark, part)
+        if by_part:
+            # Contiguous runs of parts per task: few files per part, and a
+            # large part still spread over several tasks.
+            rows = rows.repartitionByRange("_part_order", "payload_id", "pos")
+            rows.write.partitionBy("_part").parquet(f"{d}/rows-{attempt}")
+        else:
+            rows.write.parquet(f"{d}/rows-{attempt}")
         schema = T.StructType([f for f in rows.schema.fields if f.name != "_part"]
                               + [T.StructField("_part", T.StringType())]) if by_part else None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -265,10 +278,11 @@ class Loader:
     def run(self, load_id: str, payloads: DataFrame, part: Part | None = None,
             keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
             one_write: bool = False) -> DataFrame:
-        """Stage (unless already staged) and finish a load; returns all its staged rows."""
+        """Stage (unless already staged) and finish a load; returns all its staged rows.
+
+        A load that was rejected appended nothing, so it may run again once its input is mended.
+        """
         steps = self.log.steps(load_id).get(WHOLE_LOAD, set())
-        if FAILED in steps and STAGED not in steps:
-            raise LoadRejected(f"load {load_id} was rejected earlier")
         if STAGED not in steps:
             self.stage(load_id, payloads, part, keep, by_part=part is not None and not one_write)
         if DONE not in steps:

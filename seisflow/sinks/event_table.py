@@ -102,15 +102,17 @@ class EventTable:
     def mark_micros(self) -> int | None:
         """Latest stored utc_time as epoch micros, reading only the newest day.
 
-        The newest non-null partition value is found from the partition column
-        alone; then only that day's files are read for the time maximum.
+        The days come from the names of the partition folders. A day left without
+        rows by a stopped write is passed over.
         """
-        t = self.read()
-        last_day = t.agg(F.max(PARTITION_COLUMN)).first()[0]
-        if last_day is None:
-            return t.agg(F.unix_micros(F.max("utc_time"))).first()[0]
-        return (t.where(F.col(PARTITION_COLUMN) >= F.lit(last_day))
-                 .agg(F.unix_micros(F.max("utc_time"))).first()[0])
+        prefix = f"{PARTITION_COLUMN}="
+        days = [n.removeprefix(prefix) for n in files.list_names(self.spark, self.path) if n.startswith(prefix)]
+        for day in sorted((d for d in days if d[0].isdigit()), reverse=True):
+            latest = (self.read().where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date"))
+                          .agg(F.unix_micros(F.max("utc_time"))).first()[0])
+            if latest is not None:
+                return latest
+        return None
 
     def newer_rows(self, mark_micros: int | None) -> DataFrame:
         """Stored rows strictly after the mark, pruned to the partitions that can hold them."""

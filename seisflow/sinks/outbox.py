@@ -18,6 +18,7 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("recipients", T.StringType()),
     T.StructField("body", T.StringType()),
 ])
+STORED_SCHEMA = T.StructType(OUTBOX_SCHEMA.fields + [T.StructField("written_at", T.TimestampType())])
 
 
 class Outbox:
@@ -27,11 +28,12 @@ class Outbox:
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], OUTBOX_SCHEMA)
-        return self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.path)
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
 
     def for_load(self, load_id: str) -> DataFrame:
-        return self.read().where(F.col("load_id") == F.lit(load_id))
+        """The messages of one load, as they were handed in."""
+        return self.read().where(F.col("load_id") == F.lit(load_id)).select(*OUTBOX_SCHEMA.names)
 
     def write_once(self, messages: DataFrame, load_id: str | None = None, check_written: bool = True) -> None:
         """Append the messages whose (load_id, feed_id) is not in the outbox yet.
@@ -48,4 +50,4 @@ class Outbox:
             load_ids = msgs.select("load_id").distinct()
             written = self.read().join(load_ids, "load_id", "left_semi").select("load_id", "feed_id")
             msgs = msgs.join(written, ["load_id", "feed_id"], "left_anti")
-        msgs.coalesce(1).write.mode("append").parquet(self.path)
+        msgs.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(self.path)

@@ -145,13 +145,14 @@ def missing_keys(record: Column, keys: Column) -> Column:
 
 
 def explode_records(classified: DataFrame, keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
-                    with_keys: bool = False) -> DataFrame:
+                    with_keys: bool = False, with_rejected: bool = False) -> DataFrame:
     """One row per record of an accepted payload: payload_id, feed_id, pos, record,
     ``missing`` (see ``missing_keys``) and the ``keep`` payload columns.
 
     ``missing`` is worked out inside each payload's array, before the explode, so
     the payload's key union never travels with every record. ``with_keys`` also
-    keeps the union as ``payload_keys``.
+    keeps the union as ``payload_keys``; ``with_rejected`` adds one row without a
+    position for each rejected payload.
     """
     # Rejected payloads have no records and go after the explode: a filter on the
     # reason would move below the parse and have every body parsed twice.
@@ -159,7 +160,8 @@ def explode_records(classified: DataFrame, keep: tuple[str, ...] = ("fetched_at"
     items = F.transform(F.col("records"), lambda r: F.struct(r.alias("record"),
                                                                missing_keys(r, F.col("_keys")).alias("missing")))
     cols = ["payload_id", "feed_id", *keep] + (["_keys"] if with_keys else [])
-    out = (acc.select(*cols, F.posexplode_outer(items).alias("pos", "_item")).where("pos IS NOT NULL")
+    out = (acc.select(*cols, F.posexplode_outer(items).alias("pos", "_item"))
+              .where("pos IS NOT NULL OR reason IS NOT NULL" if with_rejected else "pos IS NOT NULL")
               .select(*cols, F.col("pos").cast("int").alias("pos"),
                       F.col("_item.record").alias("record"), F.col("_item.missing").alias("missing")))
     return out.withColumnRenamed("_keys", "payload_keys") if with_keys else out

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from seisflow.session import prepare_session
 from seisflow.sinks import files
-from seisflow.sources.payloads import classify_payloads, envelope_keys
+from seisflow.sources.payloads import classify_payloads, envelope_keys, whole_number
 from seisflow.streaming.load import landed_stream
 
 
@@ -35,8 +35,11 @@ def _snapshot(path: str):
 
 
 def _latest(spark: SparkSession, path: str) -> DataFrame:
-    last = sorted(n for n in files.list_names(spark, path) if n.startswith("batch="))[-1]
-    return spark.read.parquet(f"{path}/{last}")
+    """The newest complete snapshot; an attempt that stopped half-way has no success marker."""
+    for name in sorted(files.list_names(spark, path), reverse=True):
+        if name.startswith("batch=") and files.exists(spark, f"{path}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{name}")
+    raise FileNotFoundError(f"no complete snapshot in {path}")
 
 
 def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame, state_dir: str,
@@ -58,7 +61,7 @@ def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame,
                            .alias("n_empty"),
                            F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(0)).alias("n_records"),
                            F.max("fetched_at").alias("last_fetched_at")))
-    ids = F.transform(F.col("records"), lambda r: F.element_at(r, F.lit("id")).try_cast("bigint"))
+    ids = F.transform(F.col("records"), lambda r: whole_number(F.element_at(r, F.lit("id"))))
     id_stats = (c.where(F.col("reason").isNull())
                  .select("feed_id", F.explode(ids).alias("id"))
                  .where(F.col("id").isNotNull())
