@@ -255,3 +255,31 @@ def feed_silence(payloads: DataFrame, feeds: DataFrame, max_age_hours: float = 2
 def silent_feeds(spark: SparkSession, base_dir: str, max_age_hours: float = 24.0) -> DataFrame:
     """Feeds that stopped delivering usable polls, to page on silent feeds."""
     return feed_silence(*_landing(spark, base_dir), max_age_hours)
+
+
+def messages_by_day(outbox: DataFrame) -> DataFrame:
+    """Per feed and UTC day of writing: alert messages, the events they reported, and
+    rows left over by retried writes.
+
+    A message is one (load_id, feed_id); its copies are merged before anything is added up.
+    """
+    messages = outbox.groupBy("load_id", "feed_id").agg(
+        F.min(F.struct("written_at", "n_alerts")).alias("m"), F.count(F.lit(1)).alias("n_rows"))
+    return (messages.groupBy("feed_id", F.to_date("m.written_at").alias("day"))
+                    .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("m.n_alerts").alias("n_events"),
+                         F.sum(F.col("n_rows") - 1).alias("n_copies")))
+
+
+def outbox_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was sent, per feed and day, for audits."""
+    prepare_session(spark)
+    return messages_by_day(read_table(spark, base_dir, "alert_outbox"))
+
+
+OUTBOX_HISTORY_SQL = """
+WITH m AS (SELECT feed_id, min(written_at) AS written_at, any_value(n_alerts) AS n, count(*) - 1 AS copies
+           FROM alert_outbox GROUP BY load_id, feed_id)
+SELECT feed_id, CAST(timezone('UTC', written_at) AS DATE) AS day, count(*)::BIGINT AS n_messages,
+       sum(n)::BIGINT AS n_events, sum(copies)::BIGINT AS n_copies
+FROM m GROUP BY ALL
+"""

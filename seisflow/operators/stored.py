@@ -47,7 +47,7 @@ def distinct_rows(table: DataFrame) -> DataFrame:
 
 # -- current version of each event ------------------------------------------
 
-def _version_order() -> list[Column]:
+def version_order() -> list[Column]:
     """Newest first: greatest time (null loses), then greater state, then the
     remaining columns ascending with nulls first."""
     return ([F.col("utc_time").desc_nulls_last(), F.col("state_earthquake").desc_nulls_last()]
@@ -60,7 +60,7 @@ def latest_rows(table: DataFrame) -> DataFrame:
     The winner and the count are two separate aggregations by id, each with a
     map-side step, so an id stored many times never gathers its rows in one task.
     """
-    winners = first_per_key(table.select(*EVENT_COLUMNS), ["id"], _version_order())
+    winners = first_per_key(table.select(*EVENT_COLUMNS), ["id"], version_order())
     counts = table.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     return winners.join(counts, "id", "inner").select(*EVENT_COLUMNS, "n_rows")
 

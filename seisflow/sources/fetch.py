@@ -1,34 +1,36 @@
-"""Polling the feeds: every feed's URL is fetched from a Spark task, in parallel.
+"""Polling the feeds: every address is fetched from a Spark task, in parallel.
 
-The feed configuration is dealt over tasks; each task fetches its feeds' URLs
-with a timeout and yields one landed payload row per response. A failed request
-lands a row with a null status and body and the error text, so one unreachable
-feed never stops the others.
+Each address gets its payload id before it is polled, so the ids do not depend on the
+order in which responses arrive, and each response is written where it was fetched. A
+failed request lands with its status, if it has one, and the error text, so one
+unreachable feed never stops the others.
 """
 
 from __future__ import annotations
 
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seisflow.session import prepare_session
+from seisflow.session import new_work_dir, prepare_session
+from seisflow.sinks import files
+from seisflow.sinks.load_log import safe_name
 from seisflow.sources.tables import read_table
 
-RESPONSE_SCHEMA = ("feed_id long, url string, status int, fetched_at timestamp, "
+RESPONSE_SCHEMA = ("payload_id long, feed_id long, url string, status int, fetched_at timestamp, "
                    "body string, error string")
 
 
 def _poller(timeout_s: float):
     def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for feed_id, url in zip(pdf["feed_id"], pdf["url"]):
-                status, body, error = None, None, None
+        for addresses in batches:
+            for payload_id, feed_id, url in zip(addresses["payload_id"], addresses["feed_id"], addresses["url"]):
+                status, body, error = None, "", None
                 fetched = pd.Timestamp.now(tz="UTC")
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as resp:
@@ -37,39 +39,64 @@ def _poller(timeout_s: float):
                 except urllib.error.HTTPError as e:
                     status = e.code
                     body = e.read().decode("utf-8", errors="replace")
-                except (urllib.error.URLError, OSError, ValueError) as e:
+                except (OSError, ValueError, AttributeError) as e:
                     error = f"{type(e).__name__}: {e}"
-                out.append((feed_id, url, status, fetched, body, error))
-            yield pd.DataFrame(out, columns=["feed_id", "url", "status", "fetched_at", "body", "error"])
+                yield pd.DataFrame({"payload_id": [payload_id], "feed_id": [feed_id], "url": [url],
+                                    "status": pd.array([status], dtype="Int32"), "fetched_at": [fetched],
+                                    "body": [body], "error": pd.array([error], dtype="string")})
     return poll
 
 
-def fetch_responses(feeds: DataFrame, timeout_s: float = 10.0, tasks: int | None = None) -> DataFrame:
-    """One response row per feed: feed_id, url, status, fetched_at, body, error."""
-    n = tasks or feeds.sparkSession.sparkContext.defaultParallelism
-    return (feeds.select("feed_id", "url").repartition(n)
-                 .mapInPandas(_poller(timeout_s), RESPONSE_SCHEMA))
+def numbered(addresses: DataFrame, first_payload_id: int) -> DataFrame:
+    """payload_id, feed_id and url per address, numbered without gaps in ``position`` order.
 
-
-def as_payloads(responses: DataFrame, first_payload_id: int) -> DataFrame:
-    """Responses numbered as payloads in landing order (fetch time, then feed).
-
-    The numbering window spans one poll round: one row per configured feed.
-    A failed request lands an empty body, with its error kept beside it.
+    The addresses are laid out in ranges of their order; each range is numbered on its
+    own, from where the ranges before it end.
+    """
+    spark = addresses.sparkSession
+    path = new_work_dir(spark, "addresses")
+    # Written once: another run of the same range partitioning may cut elsewhere.
+    (addresses.select("feed_id", "url", "position").repartitionByRange("position")
+              .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    placed = spark.read.parquet(path)
+    # One row per range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
+                    .select("_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("position", "feed_id", "url"))
+    return (placed.withColumn("_place", place).join(starts, "_range")
+                  .select((F.lit(first_payload_id - 1) + F.col("_start") + F.col("_place")).cast("bigint").alias("payload_id"),
+                          "feed_id", "url"))
+
+
+def fetch_responses(addresses: DataFrame, timeout_s: float = 10.0, tasks: int | None = None) -> DataFrame:
+    """One landed payload row, with ``error``, per numbered address."""
+    n = tasks or addresses.sparkSession.sparkContext.defaultParallelism
+    return addresses.repartition(n).mapInPandas(_poller(timeout_s), RESPONSE_SCHEMA)
+
+
+def poll(addresses: DataFrame, landing_dir: str, run_id: str, timeout_s: float = 10.0) -> DataFrame:
+    """Poll every address (feed_id, url, position) once and land the responses.
+
+    Their payload ids follow the greatest one landed so far. The responses of a run
+    appear in the landing folder all at once; running it again polls nothing and
+    returns what it landed.
     """
-    order = Window.orderBy("fetched_at", "feed_id")
-    return responses.select(
-        (F.lit(first_payload_id) + F.row_number().over(order) - 1).cast("bigint").alias("payload_id"),
-        "feed_id", "url", "status", "fetched_at", F.coalesce("body", F.lit("")).alias("body"), "error")
+    spark = prepare_session(addresses.sparkSession)
+    target = f"{landing_dir}/poll={safe_name(run_id)}"
+    if not files.exists(spark, target):
+        landed = [n for n in files.list_names(spark, landing_dir) if n[0] not in "_."]
+        last = spark.read.parquet(landing_dir).agg(F.max("payload_id")).first()[0] if landed else None
+        # Readers of the landing folder pass over names with a leading underscore.
+        attempt = f"{landing_dir}/_polling-{uuid.uuid4().hex[:12]}"
+        fetch_responses(numbered(addresses, (last or 0) + 1), timeout_s).write.parquet(attempt)
+        files.rename(spark, attempt, target)
+    return spark.read.parquet(target)
 
 
 def fetch_feeds(spark: SparkSession, base_dir: str, timeout_s: float = 10.0,
                 first_payload_id: int = 1) -> DataFrame:
-    """Poll every feed's URL in parallel; returns one landed payload row per feed."""
+    """Poll every feed's URL in parallel; returns one payload row per feed, not landed."""
     prepare_session(spark)
-    return as_payloads(fetch_responses(read_table(spark, base_dir, "feeds"), timeout_s), first_payload_id)
-
-
-def land(payloads: DataFrame, landing_dir: str) -> None:
-    """Append payload rows to the landing folder, one Parquet file per poll round."""
-    payloads.coalesce(1).write.mode("append").parquet(landing_dir)
+    feeds = read_table(spark, base_dir, "feeds").select("feed_id", "url", F.col("feed_id").alias("position"))
+    return fetch_responses(numbered(feeds, first_payload_id), timeout_s)

@@ -4,18 +4,43 @@ from __future__ import annotations
 
 import json
 
-from seisflow.sources.fetch import as_payloads, fetch_responses
+from seisflow.plans.poll import poll_and_load
+from seisflow.sinks.event_table import EventTable
+from seisflow.sinks.outbox import Outbox
+from seisflow.sources.fetch import fetch_responses, numbered
 
 
 def test_fetch_lands_one_row_per_feed(spark, tmp_path):
     good = tmp_path / "feed1.json"
     good.write_text(json.dumps({"ultimos_sismos_Chile": []}))
     feeds = spark.createDataFrame(
-        [(1, good.as_uri()), (2, (tmp_path / "absent.json").as_uri()), (3, "notascheme://x")],
-        "feed_id long, url string")
-    got = {r.feed_id: r for r in fetch_responses(feeds, timeout_s=2).collect()}
+        [(1, good.as_uri(), 1), (2, (tmp_path / "absent.json").as_uri(), 2), (3, "notascheme://x", 3), (4, None, 4)],
+        "feed_id long, url string, position long")
+    got = {r.feed_id: r for r in fetch_responses(numbered(feeds, 1000), timeout_s=2).collect()}
     assert got[1].body == json.dumps({"ultimos_sismos_Chile": []}) and got[1].error is None
-    assert got[2].body is None and got[2].error
-    assert got[3].error
-    landed = as_payloads(fetch_responses(feeds, timeout_s=2), 1000).collect()
-    assert sorted(r.payload_id for r in landed) == [1000, 1001, 1002]
+    assert all(got[n].body == "" and got[n].error for n in (2, 3, 4))
+    assert [got[n].payload_id for n in (1, 2, 3, 4)] == [1000, 1001, 1002, 1003]
+
+
+def test_polls_land_one_after_the_other_and_load_their_own_events(spark, tmp_path):
+    feeds = spark.createDataFrame([(1, "a", "yyyy/MM/dd HH:mm:ss", 5.0, "s@example.com", ["r@example.com"])],
+                                  "feed_id long, envelope_key string, time_pattern string, threshold double, "
+                                  "sender string, recipients array<string>")
+    table, outbox = EventTable(spark, str(tmp_path / "events")), Outbox(spark, str(tmp_path / "outbox"))
+    table.create()
+    landing = str(tmp_path / "landing")
+
+    def run(run_id, event, magnitude):
+        answer = tmp_path / "answer.json"
+        answer.write_text(json.dumps({"a": [{"id": event, "state": 1, "utc_time": f"2024/01/0{event} 00:00:00", "reference": "x",
+                                             "magnitude": magnitude, "scale": "Ml", "latitude": 1, "longitude": 2, "depth": 3}]}))
+        addresses = spark.createDataFrame([(1, answer.as_uri(), 1), (1, "file:///absent", 2)], "feed_id long, url string, position long")
+        return [r["id"] for r in poll_and_load(spark, addresses, feeds, landing, table, outbox, run_id).collect()]
+
+    assert run("first", 1, 5.5) == [1]
+    assert run("second", 2, 4.0) == [2]
+    # The run is known: it neither polls the new answer nor appends its own rows again.
+    assert run("second", 3, 6.0) == [2]
+    assert sorted(r["id"] for r in table.rows().collect()) == [1, 2]
+    assert sorted(r["payload_id"] for r in spark.read.parquet(landing).collect()) == [1, 2, 3, 4]
+    assert [(r["load_id"], r["n_alerts"]) for r in outbox.read().collect()] == [("first", 1)]
