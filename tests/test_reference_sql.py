@@ -31,6 +31,7 @@ CASES = {
     "strongest_events": (stored.strongest_events, stored.STRONGEST_EVENTS_SQL),
     "daily_summary": (stored.daily_summary, stored.DAILY_SUMMARY_SQL),
     "stored_alert_digest_by_day": (stored.stored_alert_digest_by_day, stored.STORED_ALERT_DIGEST_BY_DAY_SQL),
+    "outbox_history": (monitoring.outbox_history, monitoring.OUTBOX_HISTORY_SQL),
     "lines_feed_health": (monitoring.lines_feed_health, monitoring.LINES_FEED_HEALTH_SQL),
 }
 
@@ -52,7 +53,7 @@ def tables(request, data_root):
     d = f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("feeds", "feed_records", "earthquake"):
+    for t in ("feeds", "feed_records", "earthquake", "alert_outbox"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
     return d, con
 
