@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from seisflow.operators import stored
+from seisflow.operators import landing, monitoring, stored
 from seisflow.plans.feed import checked_winners
 from seisflow.plans.load import new_rows
 from seisflow.sources.tables import read_feeds, read_table
@@ -38,3 +38,13 @@ def test_time_window_filter_reaches_the_scan(spark, sf):
 def test_reports_read_only_the_columns_they_use(spark, sf):
     text = plan_text(stored.high_water_mark(spark, sf))
     assert "ReadSchema: struct<utc_time:timestamp>" in text
+
+
+@pytest.mark.parametrize("report", [
+    landing.records_to_table, landing.payload_quarantine, landing.null_counts, landing.undeclared_fields,
+    landing.incomplete_records, landing.dedup_losses, landing.malformed_times, landing.late_events, landing.missed_revisions,
+    landing.threshold_sensitivity, monitoring.feed_health, monitoring.arrival_lag, monitoring.silent_feeds,
+    monitoring.approx_distinct_events_per_feed, monitoring.approx_magnitude_quantiles], ids=lambda f: f.__name__)
+def test_bodies_are_parsed_once(spark, sf, report):
+    plan = report(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
