@@ -117,7 +117,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.MOST_WORDS:
             self.known.clear()
         self._learn([w for w in distinct if w not in self.known])
