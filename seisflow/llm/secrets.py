@@ -30,10 +30,13 @@ TRAINING_FINDINGS = 20_000  # about so many labelled findings train the forest
 CONTEXT = 40  # characters before and after a finding that count as next to it
 MASK = "[secret]"
 
-_NAME = r"(?:api[_-]?key|access[_-]?key|auth\w*|credentials?|passw(?:or)?d|private[_-]?key|pwd|secret|token)"
+_NAME = r"(?:api[_-]?key|access[_-]?key|auth\w*|credentials?|passw(?:or)?d|private[_-]?key|pwd|secret(?:[_-]?key)?|token)"
+_ASSIGNED = rf"(?i:{_NAME}[\"']? ?[:=] ?[\"']?)"
+# A run may follow "=", as in NAME=value, but the name of a credential is no finding itself, and "=" ends a run only as padding.
 FINDING = re.compile(
-    r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
-    rf"|(?i:\b{_NAME}[\"']? ?[:=] ?[\"']?)(?P<value>[^\s\"',;<>]{{8,}})")
+    rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?![A-Za-z0-9_-]{{0,80}}?(?<![A-Za-z0-9]){_ASSIGNED}[^\s\"',;<>=])"
+    r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+    rf"|(?<![A-Za-z0-9]){_ASSIGNED}(?P<value>[^\s\"',;<>]{{8,}})")
 NAMED = re.compile(rf"{_NAME}[\"']?\s*[:=]\s*[\"']?$", re.I)
 CHECKSUM = re.compile(r"(?:checksum|commit|digest|etag|hash|md5|revision|sha\d*|uuid|guid|version)\W*$", re.I)
 SAMPLE_PATH = re.compile(r"test|example|sample|fixture|mock|docs?\b", re.I)

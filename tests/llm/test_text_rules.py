@@ -7,7 +7,7 @@ from seisflow.llm.html_text import extracted
 from seisflow.llm.language import document_languages, recognised
 from seisflow.llm.personal_data import personal_data
 from seisflow.llm.quality import rule_report
-from seisflow.llm.secrets import redacted, secret_findings
+from seisflow.llm.secrets import FINDING, redacted, secret_findings
 from seisflow.llm.sharding import sharded
 
 
@@ -80,6 +80,26 @@ def test_secrets_are_found_and_masked(spark, odd_documents, no_documents):
     assert same.exceptAll(odd_documents).count() == 0 == secret_findings(no_documents).count()
 
 
+def test_values_are_found_behind_unquoted_names():
+    # Keys and passwords made up for the test.
+    key = "ghp_x7Kq2LmN8pRs4TuV6wYz"
+    for name in ("GITHUB_TOKEN", "client_secret", "DB_PASSWORD", "AWS_SECRET_ACCESS_KEY", "OAUTH2_CLIENT_SECRET", "SECRET_KEY", "DEPLOY_ID", "--token"):
+        found = [m["value"] or m[0] for m in FINDING.finditer(f"export {name}={key} next")]
+        assert found == [key], name
+    assert [m["value"] for m in FINDING.finditer("S3_BUCKET_DB_PASSWORD=correct-horse\n")] == ["correct-horse"]
+    assert [m[0] for m in FINDING.finditer("see QWxhZGRpbjpvcGVuIHNlc2FtZQ== and 4f3a9b7c2d1e8f60: old")] == ["QWxhZGRpbjpvcGVuIHNlc2FtZQ==", "4f3a9b7c2d1e8f60"]
+
+
+def test_unquoted_assignments_are_masked(spark):
+    # Keys made up for the test.
+    rng = random.Random(6)
+    names = ("GITHUB_TOKEN", "client_secret", "DB_PASSWORD", "AWS_SECRET_ACCESS_KEY")
+    rows = [(i, f"export {names[i % 4]}={''.join(rng.choices('0123456789abcdefXYZ', k=32))} and card {10**15 + i} here") for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in redacted(documents, secret_findings(documents)).collect()}
+    assert masked == {i: f"export {names[i % 4]}=[secret] and card {10**15 + i} here" for i in range(40)}
+
+
 def test_articles_without_the_site_around_them(spark):
     def page(i, body):
         return (i, f"https://a.example/{i}", f'<html><head><title>t</title><script>"</p>"</script></head><body><div>Our site</div><nav>menu</nav>{body}<footer>f</footer>')
