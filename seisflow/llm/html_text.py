@@ -1,10 +1,12 @@
 """Main text of web pages, by deducing each host's page template.
 
 Pages of one host are filled-in copies of a template. Tokens (elements with their
-path, and blocks of text) whose occurrence vectors over the host's pages are equal
-form a class; classes that occur in most pages of the host are valid and nest by
-their paths into its template. What is left are the slots, and the article is in
-those that lie in no menu, header, footer, sidebar, notice, advert, form or comment.
+path, and blocks of text) whose occurrence vectors over the host's differing pages are
+equal form a class; large classes that occur in most pages are valid. An element occurs
+wherever its content does, so they nest by their paths into the template. What is left
+are the slots, each named by the innermost template element around it. The article is
+in those with the most text that lie in no menu, header, footer, sidebar, notice,
+advert, form or comment; an <article> or <main> is a hint to them.
 
 A vector as long as the host's pages is never built: per token, the sum of a random
 number for each page it occurs in stands for it, so a host with a third of all
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,7 +29,9 @@ from pyspark.sql import functions as F
 from seisflow.llm.common import prepare_batches, staged
 
 MIN_PAGES = 5  # a template shows only in several pages
-VALID_SHARE = 0.5  # of a host's pages that hold a template's class
+VALID_SHARE = 0.5  # of a host's differing pages, and two at least, hold a template's class
+VALID_SIZE = 3  # elements and words of a class; a single repeated value, as in a table, is no template
+VERSION_SHARE = 0.1  # of a slot's text; pages that differ in less are versions of each other
 
 # Markup: comments, elements whose content is no markup, and tags. A tag may be cut off by the end of the page.
 MARKUP = re.compile(
@@ -42,29 +47,53 @@ OUTSIDE = set("head title nav header footer aside form button dialog menu".split
 OUTSIDE_ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|related|recommended|share|sharing|social|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|comments?|respond|replies|disqus|pagination|pager|widget|banner|contentinfo|complementary)(?:$|[\s_-])", re.I)
-MAIN = re.compile(r"^(?:article|main)$")
+WRAPPERS = {"html", "body", "main", "article"}
+NUMBER = re.compile(r"\d+")
+ROOT = 0  # the token of a page as a whole
+
+
+def token(around: int, content: str) -> int:
+    """A template token: an element or a text, by the token of the element around it."""
+    return xxhash.xxh3_64_intdigest(f"{around}{content}".encode()) - (1 << 63)
+
+
+class Element:
+    """An open or closed element of a page, and what decides whether its text counts."""
+
+    __slots__ = ("tag", "up", "key", "barred", "named", "article", "outside")
+
+    def __init__(self, tag: str, up: Element | None, role: str = ""):
+        self.tag, self.up = tag, up
+        # Numbers in ids differ from page to page, and so do the classes of whole pages and articles.
+        self.key = token(up.key, f"/{tag}.{'' if tag in WRAPPERS else NUMBER.sub('0', role)}") if up else ROOT
+        self.article = up.article if up else None  # the outermost one
+        self.barred = bool(up and up.barred) or tag in OUTSIDE and not (self.article and tag == "header")
+        self.named = bool(role and OUTSIDE_ROLES.search(role))
+        if tag in ("main", "article") and not self.article:
+            self.article = self
+        self.outside = False
 
 
 class Block(NamedTuple):
-    """A block of text, the path of elements around it, whether some element excludes it and whether it lies in an article."""
+    """A block of text and the element around it."""
 
     text: str
-    path: str
-    outside: bool
-    in_article: bool
+    element: Element
 
+    def key(self) -> int:
+        return token(self.element.key, f"\n{self.text}")
 
-def blocks(page: str) -> Iterator[Block]:
-    """The blocks of text of a page in page order, with white space collapsed."""
-    open_: list[tuple[str, str, bool, bool]] = []  # tag, path, outside, in article
-    parts: list[str] = []
 
-    def closed() -> Iterator[Block]:
+def blocks(page: str) -> list[Block]:
+    """The blocks of text of a page in page order, with white space collapsed, without those that some element excludes."""
+    root = Element("", None)
+    elements, open_, found_blocks, parts = [root], [root], [], []
+
+    def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, outside, article = open_[-1] if open_ else ("", "", False, False)
-            yield Block(text, path, outside, article)
+            found_blocks.append(Block(text, open_[-1]))
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -75,72 +104,92 @@ def blocks(page: str) -> Iterator[Block]:
             if tag == "br":
                 parts.append(" ")
             continue
-        yield from closed()
+        close()
         if found[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
             if depth is not None:
                 del open_[depth:]
             continue
-        while open_ and open_[-1][0] in CLOSES.get(tag, ()):
+        while open_[-1].tag in CLOSES.get(tag, ()):
             open_.pop()
         if tag in VOID:
             continue
-        role = " ".join("".join(x) for x in ROLE.findall(found[4]))
-        _, path, outside, article = open_[-1] if open_ else ("", "", False, False)
-        excluded = tag in OUTSIDE and not (article and tag == "header") or bool(role and OUTSIDE_ROLES.search(role))
-        open_.append((tag, f"{path}/{tag}{'.' + role if role else ''}", outside or excluded, article or bool(MAIN.match(tag))))
+        open_.append(Element(tag, open_[-1], " ".join("".join(x) for x in ROLE.findall(found[4]))))
+        elements.append(open_[-1])
     parts.append(page[at:])
-    yield from closed()
-
+    close()
 
-def token(path: str, text: str = "") -> int:
-    """A template token: an element by its path, or a text at a path."""
-    return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
+    for element in elements[1:]:
+        element.outside = element.up.outside or element.barred or element.named
+    return [b for b in found_blocks if not b.element.outside]
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, page, n): how often each token occurs in each page of (row, host, html)."""
+    """(host, token, page, n, size): how often each token occurs in each page of (row, host, html).
+
+    An element counts as one in ``size``, a text by its words.
+    """
+    names = ["host", "token", "page", "n", "size"]
+
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                counts: dict[int, int] = {}
+                counts: Counter[int] = Counter()
+                sizes: dict[int, int] = {}
+                seen: set[int] = set()
                 for block in blocks(page):
-                    if not block.in_article:
-                        for key in (token(block.path), token(block.path, block.text)):
-                            counts[key] = counts.get(key, 0) + 1
-                rows += [(host, key, row, n) for key, n in counts.items()]
-            host, key, row, n = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(key, pa.int64()), pa.array(row, pa.int64()), pa.array(n, pa.int64())],
-                                             ["host", "token", "page", "n"])
+                    key, element = block.key(), block.element
+                    counts[key] += 1
+                    sizes[key] = block.text.count(" ") + 1
+                    while element and id(element) not in seen:
+                        seen.add(id(element))
+                        counts[element.key] += 1
+                        sizes[element.key] = 1
+                        element = element.up
+                rows += [(host, key, row, n, sizes[key]) for key, n in counts.items()]
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.string()] + [pa.int64()] * 4)], names)
 
-    return pages.mapInArrow(listed, "host string, token long, page long, n long")
+    return pages.mapInArrow(listed, "host string, token long, page long, n long, size long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tokens of every host's valid classes.
+    """(host, template): the tokens of every host's valid classes, from (row, host, html).
 
-    A template holds few tokens: each occurs in VALID_SHARE of the host's pages or
-    more, so there are at most 1 / VALID_SHARE times as many as in an average page.
+    A template holds few tokens: each occurs in
+    VALID_SHARE of the host's pages or more, so there are at most 1 / VALID_SHARE times
+    as many as in an average page.
     """
-    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= MIN_PAGES)
-    vectors = page_tokens(pages).groupBy("host", "token").agg(
+    vectors = page_tokens(pages).groupBy("host", "token", "size").agg(
         F.count("*").alias("pages"), F.sum((F.xxhash64("page") % 2**40) * F.col("n")).alias("vector"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"))
-    return (classes.join(hosts, "host").where(F.col("pages") >= VALID_SHARE * F.col("host_pages"))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+    # Written first, as the number of a host's pages is that of their outermost element.
+    shared = staged(vectors.where("pages > 1"), "template-tokens")
+    hosts = shared.where((F.col("token") == ROOT) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("host_pages"))
+    classes = (shared.join(hosts, "host").where(F.col("pages") >= VALID_SHARE * F.col("host_pages"))
+               .groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"), F.sum("size").alias("size")))
+    return classes.where(F.col("size") >= VALID_SIZE).groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
-def main_text(page: str, template: set[int]) -> str:
-    """The page's slots that belong to the article, one block a line.
+def slot(element: Element, template: set[int]) -> int:
+    """The innermost template element around a block."""
+    while element.up and element.key not in template:
+        element = element.up
+    return element.key
 
-    Where the page marks its article, that is the text; elsewhere a block that the
-    template repeats is boilerplate.
-    """
-    kept = [b for b in blocks(page) if not b.outside]
-    if any(b.in_article for b in kept):
-        return "\n".join(b.text for b in kept if b.in_article)
-    return "\n".join(b.text for b in kept if token(b.path, b.text) not in template)
+
+def main_text(page: str, template: set[int]) -> str:
+    """The text of the page's slots that belong to the article, one block a line; a marked article is taken for it."""
+    kept = [(b, slot(b.element, template), b.key() in template) for b in blocks(page)]
+    own: Counter[int] = Counter()
+    repeated: Counter[int] = Counter()
+    for block, place, known in kept:
+        (repeated if known else own)[place] += len(block.text)
+    # Where the template would leave a little of a slot, or nothing of the page, the page is a version of others and the text its own.
+    versions = {place for place, n in repeated.items() if not own or 0 < own[place] < VERSION_SHARE * (n + own[place])}
+    free = [(b, place) for b, place, known in kept if not known or place in versions]
+    marked = [b for b, _ in free if b.element.article]
+    return "\n".join(b.text for b in marked or [b for b, _ in free])
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -154,7 +203,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     # Written first, so the join knows the templates' size and need not shuffle pages by host where they are small.
-    found = staged(templates(rows.select(F.xxhash64("page_id", "url").alias("page"), "host", "html")), "templates")
+    found = staged(templates(rows.select(F.xxhash64("page_id", "url").alias("row"), "host", "html")), "templates")
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

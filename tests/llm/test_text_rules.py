@@ -111,6 +111,26 @@ def test_articles_without_the_site_around_them(spark):
     assert extracted(pages.where("false")).count() == 0
 
 
+def _texts(spark, pages):
+    rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page) in enumerate(pages)]
+    return [r["text"] for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_templates_of_hosts(spark):
+    def marked(i):
+        return (f'<article id="post-{i}"><h1>Story {i}</h1><p>What happened on day {i} of the journey.</p>'
+                f'<p>Share this story with friends</p><div class="byline-card">Written by our newsroom</div></article>')
+
+    pages = [("a", marked(i)) for i in range(6)]
+    got = _texts(spark, pages)
+    assert got[:6] == [f"Story {i}\nWhat happened on day {i} of the journey." for i in range(6)]
+
+
+def test_repeated_values_are_no_template(spark):
+    pages = [("shop", f"<h1>Item {i}</h1><table><tr><td>Colour of item<td>{'Red' if i % 3 else 'Blue'}<tr><td>Weight<td>{i} kg</table>") for i in range(9)]
+    assert _texts(spark, pages) == [f"Item {i}\n{'Red' if i % 3 else 'Blue'}\n{i} kg" for i in range(9)]
+
+
 def test_shards_are_even_and_gapless(spark, odd_documents, no_documents):
     rng = random.Random(5)
     texts = ["hot copy of one text"] * 1000 + ["w " * rng.randint(1, 200) + str(i) for i in range(2000)]
