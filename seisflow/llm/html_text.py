@@ -44,9 +44,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # A new block of these ends an open paragraph or item of the same kind.
 CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 OUTSIDE = set("head title nav header footer aside form button dialog menu".split())
-OUTSIDE_ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|related|recommended|share|sharing|social|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|comments?|respond|replies|disqus|pagination|pager|widget|banner|contentinfo|complementary)(?:$|[\s_-])", re.I)
+# Whole names of classes, ids and roles: "site-header" and "comments-area" stand for what they say, "no-sidebar" and "tag-search" do not.
+OUTSIDE_ROLE = re.compile(
+    r"(?:(?:site|main|global|top)[_-]?(?:header|footer|nav\w*|menu)|(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|related|recommended|"
+    r"share|sharing|social|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|comments?|respond|replies|disqus|pagination|pager|widget|contentinfo|complementary)"
+    r"(?:[_-](?:area|banner|bar|box|buttons|form|icons|items|links|list|menu|notice|posts|articles|widget))?)", re.I)
 WRAPPERS = {"html", "body", "main", "article"}
 NUMBER = re.compile(r"\d+")
 ROOT = 0  # the token of a page as a whole
@@ -60,18 +62,26 @@ def token(around: int, content: str) -> int:
 class Element:
     """An open or closed element of a page, and what decides whether its text counts."""
 
-    __slots__ = ("tag", "up", "key", "barred", "named", "article", "outside")
+    __slots__ = ("tag", "up", "key", "barred", "named", "article", "in_article", "mains", "articles", "size", "outside")
 
     def __init__(self, tag: str, up: Element | None, role: str = ""):
         self.tag, self.up = tag, up
+        nested = tag == "article" and up.in_article  # a comment, or a teaser in an article
         # Numbers in ids differ from page to page, and so do the classes of whole pages and articles.
         self.key = token(up.key, f"/{tag}.{'' if tag in WRAPPERS else NUMBER.sub('0', role)}") if up else ROOT
         self.article = up.article if up else None  # the outermost one
+        self.in_article = tag == "article" or bool(up and up.in_article)
         self.barred = bool(up and up.barred) or tag in OUTSIDE and not (self.article and tag == "header")
-        self.named = bool(role and OUTSIDE_ROLES.search(role))
+        self.named = (nested or tag not in WRAPPERS) and any(map(OUTSIDE_ROLE.fullmatch, role.split()))
         if tag in ("main", "article") and not self.article:
             self.article = self
+        self.mains = self.articles = self.size = 0
         self.outside = False
+        if tag == "main" or tag == "article" and not nested:
+            while up:
+                up.mains += tag == "main"
+                up.articles += tag == "article"
+                up = up.up
 
 
 class Block(NamedTuple):
@@ -119,8 +129,15 @@ def blocks(page: str) -> list[Block]:
     parts.append(page[at:])
     close()
 
+    for block in found_blocks:
+        if not block.element.barred:
+            block.element.size += len(block.text)
+    for element in reversed(elements[1:]):
+        element.up.size += element.size
     for element in elements[1:]:
-        element.outside = element.up.outside or element.barred or element.named
+        # What holds the main part of the page is no part of the site around it, whatever its class.
+        holds_article = element.mains or element.articles and element.articles == root.articles and 2 * element.size > root.size
+        element.outside = element.up.outside or element.barred or element.named and not holds_article
     return [b for b in found_blocks if not b.element.outside]
 
 

@@ -3,7 +3,7 @@ import random
 import re
 from collections import Counter
 
-from seisflow.llm.html_text import extracted
+from seisflow.llm.html_text import extracted, main_text
 from seisflow.llm.language import document_languages, recognised
 from seisflow.llm.personal_data import personal_data
 from seisflow.llm.quality import rule_report
@@ -111,6 +111,16 @@ def test_articles_without_the_site_around_them(spark):
     assert extracted(pages.where("false")).count() == 0
 
 
+def test_class_names_never_exclude_the_page_or_its_article():
+    story = "<h1>Title</h1><p>The story of the day.</p>"
+    for page in (f'<body class="right-sidebar">{story}</body>', f'<div class="no-sidebar">{story}</div>', f'<article class="post tag-search">{story}</article>',
+                 f'<body class="search"><article class="related">{story}</article></body>', f'<div class="widget"><main id="search">{story}</main></div>',
+                 f'<div class="banner"><article>{story}</article></div>'):
+        assert main_text(page, set()) == "Title\nThe story of the day.", page
+    beside = '<div class="comments-area"><article class="comment">Nice</article></div><div class="site-header">Logo</div><div class="sidebar">More</div>'
+    assert main_text(f"<article>{story}</article>{beside}", set()) == "Title\nThe story of the day."
+
+
 def _texts(spark, pages):
     rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page) in enumerate(pages)]
     return [r["text"] for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
