@@ -196,7 +196,11 @@ def slot(element: Element, template: set[int]) -> int:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The text of the page's slots that belong to the article, one block a line; a marked article is taken for it."""
+    """The text of the page's slots that belong to the article, one block a line.
+
+    A marked article is taken for it unless some slot outside holds more text; then
+    several marked ones are teasers, and a single one is a part of the article.
+    """
     kept = [(b, slot(b.element, template), b.key() in template) for b in blocks(page)]
     own: Counter[int] = Counter()
     repeated: Counter[int] = Counter()
@@ -206,7 +210,14 @@ def main_text(page: str, template: set[int]) -> str:
     versions = {place for place, n in repeated.items() if not own or 0 < own[place] < VERSION_SHARE * (n + own[place])}
     free = [(b, place) for b, place, known in kept if not known or place in versions]
     marked = [b for b, _ in free if b.element.article]
-    return "\n".join(b.text for b in marked or [b for b, _ in free])
+    outside: Counter[int] = Counter()
+    for block, place in free:
+        if not block.element.article:
+            outside[place] += len(block.text)
+    if marked and sum(len(b.text) for b in marked) >= max(outside.values(), default=0):
+        return "\n".join(b.text for b in marked)
+    teasers = len({id(b.element.article) for b in marked}) > 1
+    return "\n".join(b.text for b, _ in free if not (teasers and b.element.article))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

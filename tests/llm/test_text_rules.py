@@ -121,6 +121,14 @@ def test_class_names_never_exclude_the_page_or_its_article():
     assert main_text(f"<article>{story}</article>{beside}", set()) == "Title\nThe story of the day."
 
 
+def test_main_text_beside_marked_teasers():
+    teasers = "".join(f"<article><h3>Teaser {i}</h3></article>" for i in range(3))
+    story = "<p>The first part of a long story.</p><p>And its second part.</p>"
+    assert main_text(f"<div>{story}</div><div>{teasers}</div>", set()) == "The first part of a long story.\nAnd its second part."
+    assert main_text(f"<div>{teasers}</div>", set()) == "Teaser 0\nTeaser 1\nTeaser 2"
+    assert main_text(f"<article>Lead</article><div>{story}</div>", set()) == "Lead\nThe first part of a long story.\nAnd its second part."
+
+
 def _texts(spark, pages):
     rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page) in enumerate(pages)]
     return [r["text"] for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
