@@ -142,21 +142,23 @@ def blocks(page: str) -> list[Block]:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, page, n, size): how often each token occurs in each page of (row, host, html).
+    """(host, token, page, n, size): how often each token occurs in each page of (host, html).
 
-    An element counts as one in ``size``, a text by its words.
+    ``page`` stands for the page's content, so copies have equal rows. An element counts
+    as one in ``size``, a text by its words.
     """
     names = ["host", "token", "page", "n", "size"]
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            for host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 counts: Counter[int] = Counter()
                 sizes: dict[int, int] = {}
-                seen: set[int] = set()
+                content, seen = xxhash.xxh3_64(), set()
                 for block in blocks(page):
                     key, element = block.key(), block.element
+                    content.update(key.to_bytes(8, "little", signed=True))
                     counts[key] += 1
                     sizes[key] = block.text.count(" ") + 1
                     while element and id(element) not in seen:
@@ -164,7 +166,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                         counts[element.key] += 1
                         sizes[element.key] = 1
                         element = element.up
-                rows += [(host, key, row, n, sizes[key]) for key, n in counts.items()]
+                number = content.intdigest() - (1 << 63)
+                rows += [(host, key, number, n, sizes[key]) for key, n in counts.items()]
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.string()] + [pa.int64()] * 4)], names)
 
@@ -172,13 +175,13 @@ def page_tokens(pages: DataFrame) -> DataFrame:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tokens of every host's valid classes, from (row, host, html).
+    """(host, template): the tokens of every host's valid classes, from (host, html).
 
-    A template holds few tokens: each occurs in
+    Pages with equal content count once. A template holds few tokens: each occurs in
     VALID_SHARE of the host's pages or more, so there are at most 1 / VALID_SHARE times
     as many as in an average page.
     """
-    vectors = page_tokens(pages).groupBy("host", "token", "size").agg(
+    vectors = page_tokens(pages).distinct().groupBy("host", "token", "size").agg(
         F.count("*").alias("pages"), F.sum((F.xxhash64("page") % 2**40) * F.col("n")).alias("vector"))
     # Written first, as the number of a host's pages is that of their outermost element.
     shared = staged(vectors.where("pages > 1"), "template-tokens")
@@ -231,7 +234,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     # Written first, so the join knows the templates' size and need not shuffle pages by host where they are small.
-    found = staged(templates(rows.select(F.xxhash64("page_id", "url").alias("row"), "host", "html")), "templates")
+    found = staged(templates(rows.select("host", "html")), "templates")
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -139,9 +139,13 @@ def test_templates_of_hosts(spark):
         return (f'<article id="post-{i}"><h1>Story {i}</h1><p>What happened on day {i} of the journey.</p>'
                 f'<p>Share this story with friends</p><div class="byline-card">Written by our newsroom</div></article>')
 
-    pages = [("a", marked(i)) for i in range(6)]
+    def plain(i):
+        return f"<div>Our site</div><div class='text'><p>Story {i}</p><p>What happened on day {i}.</p></div>"
+
+    pages = [("a", marked(i)) for i in range(6)] + [("copies", f"{plain(min(i, 3))}<nav>{i}</nav>") for i in range(12)]
     got = _texts(spark, pages)
     assert got[:6] == [f"Story {i}\nWhat happened on day {i} of the journey." for i in range(6)]
+    assert got[6:18] == [f"Story {min(i, 3)}\nWhat happened on day {min(i, 3)}." for i in range(12)]
 
 
 def test_repeated_values_are_no_template(spark):
