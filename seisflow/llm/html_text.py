@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from seisflow.llm.common import prepare_batches, staged
 
-MIN_PAGES = 5  # a template shows only in several pages
 VALID_SHARE = 0.5  # of a host's differing pages, and two at least, hold a template's class
 VALID_SIZE = 3  # elements and words of a class; a single repeated value, as in a table, is no template
 VERSION_SHARE = 0.1  # of a slot's text; pages that differ in less are versions of each other
@@ -185,7 +184,7 @@ def templates(pages: DataFrame) -> DataFrame:
         F.count("*").alias("pages"), F.sum((F.xxhash64("page") % 2**40) * F.col("n")).alias("vector"))
     # Written first, as the number of a host's pages is that of their outermost element.
     shared = staged(vectors.where("pages > 1"), "template-tokens")
-    hosts = shared.where((F.col("token") == ROOT) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("host_pages"))
+    hosts = shared.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
     classes = (shared.join(hosts, "host").where(F.col("pages") >= VALID_SHARE * F.col("host_pages"))
                .groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"), F.sum("size").alias("size")))
     return classes.where(F.col("size") >= VALID_SIZE).groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))

@@ -142,10 +142,15 @@ def test_templates_of_hosts(spark):
     def plain(i):
         return f"<div>Our site</div><div class='text'><p>Story {i}</p><p>What happened on day {i}.</p></div>"
 
-    pages = [("a", marked(i)) for i in range(6)] + [("copies", f"{plain(min(i, 3))}<nav>{i}</nav>") for i in range(12)]
+    pages = [("a", marked(i)) for i in range(6)] + [("copies", f"{plain(min(i, 3))}<nav>{i}</nav>") for i in range(12)] + [("two", plain(i)) for i in range(2)]
+    # A text revised in one word of many.
+    body = "".join(f"<p>Paragraph {'abcdefghijklmnop'[i]} of a text that was revised once.</p>" for i in range(16))
+    pages += [("revised", f"<div>{body}<p>{word}</p></div>") for word in ("old", "new")]
     got = _texts(spark, pages)
     assert got[:6] == [f"Story {i}\nWhat happened on day {i} of the journey." for i in range(6)]
     assert got[6:18] == [f"Story {min(i, 3)}\nWhat happened on day {min(i, 3)}." for i in range(12)]
+    assert got[18:20] == [f"Story {i}\nWhat happened on day {i}." for i in range(2)]
+    assert [t.count("\n") for t in got[20:]] == [16, 16]
 
 
 def test_repeated_values_are_no_template(spark):
