@@ -37,7 +37,7 @@ MAGIC = b"TOKENS01"
 BLOCK_IDS = 256
 FITTING_SHARE = 0.9  # of a block's ids fit its width; the others are exceptions
 HEAD_BYTES = 6
-TRAILER = struct.Struct("<QQQ")  # documents, ids, start of the footer
+TRAILER = struct.Struct("<QQQ8s")  # documents, ids, start of the footer, MAGIC
 BLOCKS_AT_ONCE = 4096  # decoded together when a file is read from end to end
 
 
@@ -124,7 +124,7 @@ class TokenWriter:
         self.out.write(np.array([x or 0 for x in self.documents], "<i8").tobytes())
         self.out.write(np.array(self.lengths, "<i8").tobytes())
         self.out.write(bytes(x is not None for x in self.documents))
-        self.out.write(TRAILER.pack(len(self.documents), total, self.at))
+        self.out.write(TRAILER.pack(len(self.documents), total, self.at, MAGIC))
         self.out.close()
         return total
 
@@ -136,11 +136,12 @@ class TokenFile:
         store, path = opened(uri)
         self.data = store.open_input_file(path)
         size = self.data.size()
-        n, self.n_ids, footer = TRAILER.unpack(self._read(size - TRAILER.size, TRAILER.size))
+        trailer = self._read(size - TRAILER.size, TRAILER.size) if size > TRAILER.size else b""
+        if not trailer.endswith(MAGIC):
+            raise ValueError(f"{uri} is no file of token ids, or not a whole one")
+        n, self.n_ids, footer, _ = TRAILER.unpack(trailer)
         blocks = -(-self.n_ids // BLOCK_IDS)
         raw = self._read(footer, size - TRAILER.size - footer)
-        if self._read(0, len(MAGIC)) != MAGIC or len(raw) != 8 * (blocks + 1) + 17 * n:
-            raise ValueError(f"{uri} is no file of token ids, or not a whole one")
         self.starts = np.frombuffer(raw, "<i8", blocks + 1)
         ids, self.lengths = np.frombuffer(raw, "<i8", 2 * n, 8 * (blocks + 1)).reshape(2, n)
         self.documents = [x if known else None for x, known in zip(ids.tolist(), raw[len(raw) - n:])]
