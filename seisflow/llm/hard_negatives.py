@@ -135,8 +135,18 @@ def _matcher(count: int, same_label: bool):
     return matched
 
 
-def _blocks(rows: str, size: int) -> Column:
-    return F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias(rows)
+def _into_blocks(anchors: DataFrame, candidates: DataFrame, same_label: bool) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``across`` and ``down``, the numbers of blocks that the anchors and the candidates they meet fill."""
+    def blocks(size: int) -> Column:
+        return F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int")
+
+    across, down = blocks(ANCHOR_BLOCK).alias("across"), blocks(CANDIDATE_BLOCK).alias("down")
+    if not same_label:
+        sizes = {"across": F.lit(anchors.agg(across).first()[0]), "down": F.lit(candidates.agg(down).first()[0])}
+        return anchors.withColumns(sizes), candidates.withColumns(sizes)
+    # One row a label, written first so that the joins know how small it is.
+    labels = staged(anchors.groupBy("label").agg(across).join(candidates.groupBy("label").agg(down), "label"), "block-sizes")
+    return anchors.join(labels, "label"), candidates.join(labels, "label")
 
 
 def best_matches(anchors: DataFrame, candidates: DataFrame, count: int, same_label: bool) -> DataFrame:
@@ -147,18 +157,18 @@ def best_matches(anchors: DataFrame, candidates: DataFrame, count: int, same_lab
     otherwise only rows of other labels. Higher scores come first, and of equal ones the
     smaller vec_id.
     """
-    group = F.col("label") if same_label else F.lit(0)
-    left, right = anchors.withColumn("group", group), candidates.withColumn("group", group)
-    # One row a label, written first so that the joins know how small it is.
-    sizes = staged(left.groupBy("group").agg(_blocks("across", ANCHOR_BLOCK)).join(right.groupBy("group").agg(_blocks("down", CANDIDATE_BLOCK)), "group"), "block-sizes")
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def every(other: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+    def one(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("row"), blocks).cast("int")
 
-    left = left.join(sizes, "group").withColumn("x", F.pmod(F.xxhash64("row"), "across").cast("int")).withColumn("y", every("down"))
-    right = right.join(sizes, "group").withColumn("y", F.pmod(F.xxhash64("row"), "down").cast("int")).withColumn("x", every("across"))
+    left, right = _into_blocks(anchors, candidates, same_label)
+    left = left.where("down > 0").withColumn("x", one("across")).withColumn("y", every("down"))
+    right = right.where("across > 0").withColumn("y", one("down")).withColumn("x", every("across"))
+    group = F.col("label") if same_label else F.lit(0).cast("long")
     # Both sides may come from the same table; columns named anew tell them apart.
-    names = [F.col(name).alias(name) for name in ("group", "x", "y", "row", "vec_id", "label", "embedding")]
+    names = [group.alias("group"), *(F.col(name).alias(name) for name in ("x", "y", "row", "vec_id", "label", "embedding"))]
     pairs = left.select(*names, "bands").groupBy("group", "x", "y").cogroup(right.select(*names).groupBy("group", "x", "y"))
     found = pairs.applyInArrow(_matcher(count, same_label), "anchor long, band int, row long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor", "band").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row"))

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,11 @@ def with_curve_key(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(keyed, "doc_id long, text string, curve_key long")
 
 
+def plain(word: str) -> bool:
+    """Whether a word is letters alone, or letters and one more ASCII character."""
+    return word.isalpha() or word[:-1].isalpha() and word[-1] < "\x80"
+
+
 class WordTokenizer:
     """Token ids of whole texts from those of their words.
 
@@ -105,32 +111,58 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control tokens spelt out in a text are plain text
-        self.known: dict[str, np.ndarray] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # words by number
+        self.ids = np.empty(0, np.uint32)  # of all known words, one after the other
+        self.ends = np.zeros(1, np.int64)  # where the ids of each word start, and of the last end
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a list of words, and how many belong to each."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+    def _encoded_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encoded`` for plain words, which takes less time as one text.
+
+        Letters end where a token does that closes a word, and so does the sign after them.
+        A few letters turn into something else in lower case; then there are more ends.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        last = np.cumsum([1 if word.isalpha() else 2 for word in words])
+        return (ids, np.diff(ends[last - 1], prepend=0)) if len(ends) == last[-1] else self._encoded(words)
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 4096):
-            part = words[at:at + 4096]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            self.known.update(zip(part, np.split(np.array(found.ids, np.uint32), np.cumsum(counts)[:-1])))
+        found = []
+        for encoded, part in ((self._encoded_plain, list(filter(plain, words))), (self._encoded, list(filterfalse(plain, words)))):
+            found += [encoded(part[at:at + 4096]) for at in range(0, len(part), 4096)]
+            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
+        ids, counts = zip(*found)
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        self._learn([w for w in distinct if w not in self.known])
-        ids = [self.known[w] for w in distinct]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate(ids) if ids else np.empty(0, np.uint32)
-        starts = np.cumsum(lengths) - lengths
-        order = coded.indices.to_numpy(zero_copy_only=False)
-        each = lengths[order]
+            self._forget()
+        new = list(filterfalse(self.known.__contains__, distinct))
+        if new:
+            self._learn(new)
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
+        starts = self.ends[number]
+        each = self.ends[number + 1] - starts
         ends = np.cumsum(each)
-        tokens = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[order] - (ends - each), each)]
+        tokens = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - each), each)]
         word_ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        return np.split(tokens, np.append(0, ends)[word_ends][:-1]) if len(texts) else []
+        bounds = np.append(0, ends)[np.append(0, word_ends)].tolist()
+        return [tokens[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

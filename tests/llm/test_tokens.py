@@ -67,3 +67,23 @@ def test_curve_visits_every_cell_by_single_steps():
     keys = hilbert_keys(cells, 3)
     assert sorted(keys) == list(range(512))
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(1) == 1).all()
+
+
+def test_word_tokenizer_matches_the_library_on_odd_texts():
+    import random
+
+    import pyarrow as pa
+
+    from seisflow.llm.packing import WordTokenizer
+
+    # Made up: letters that change in lower case, composed and split accents, signs, digits and white space of all kinds.
+    characters = "aAbé İıßéﬁ가漢😀.,'s!?;12;\x85  \n\t \x00²Ǆ𝒜ªʰ"
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 60))) for _ in range(3000)]
+    tokenizer, whole = WordTokenizer(WORDS), Tokenizer.from_file(WORDS)
+    whole.encode_special_tokens = True
+    want = [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in tokenizer.encode(pa.array(texts))] == want
+    # In small batches most words are met apart from those that change.
+    tokenizer = WordTokenizer(WORDS)
+    assert [x.tolist() for at in range(0, 3000, 3) for x in tokenizer.encode(pa.array(texts[at:at + 3]))] == want
