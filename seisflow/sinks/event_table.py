@@ -1,11 +1,13 @@
 """The stored event table: nine typed columns, partitioned by event date and kept
 in time order within each partition.
 
-It is a Parquet folder ``<path>/event_date=YYYY-MM-DD/``. Appends are one Spark
-write each, so a failed append commits no file. A full replacement is written
-beside the table and swapped in only after it succeeds, so a failure leaves the
-old contents in place; the replaced contents are kept beside the table
-(``<path>.old-<token>``) for the operator to archive or remove.
+Its rows lie in a Parquet folder ``<path>/data-<n>/event_date=YYYY-MM-DD/``. Which of
+these folders is the table's is told by the last entry of ``<path>/_snapshots``, whose
+name holds a running number and the folder. Appends are one Spark write to that folder,
+so a failed append commits no file. A full replacement is written to a folder of its own
+and becomes the table by one more entry, created in a single step: a job that stops
+anywhere leaves either the old rows or the new ones. Replaced folders stay for the
+operator to archive or remove. Read the table through this class, not by its path.
 """
 
 from __future__ import annotations
@@ -34,8 +36,20 @@ class EventTable:
         """Folder beside the table for staged loads and their log."""
         return self.path + "_loads"
 
+    def _snapshots(self) -> list[str]:
+        return sorted(files.list_names(self.spark, f"{self.path}/_snapshots"))
+
+    def _unnumbered(self) -> bool:
+        """Whether the rows lie directly under ``path``, as in tables from before there were snapshots."""
+        return any(n.startswith(f"{PARTITION_COLUMN}=") for n in files.list_names(self.spark, self.path))
+
+    def data_path(self) -> str:
+        """The folder that holds the table's rows now."""
+        found = self._snapshots()
+        return f"{self.path}/{found[-1].partition('.')[2]}" if found else self.path
+
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return bool(self._snapshots()) or self._unnumbered()
 
     def create(self) -> bool:
         """Create the table, empty, if it is absent. Returns whether it was created.
@@ -44,13 +58,14 @@ class EventTable:
         """
         if self.exists():
             return False
-        # An empty folder is an empty table: reads always pass the fixed schema.
-        files.make_dirs(self.spark, self.path)
-        return True
+        # An empty folder is an empty table: reads always pass the fixed schema. All who
+        # create the table at once name the same folder.
+        files.make_dirs(self.spark, f"{self.path}/data-0")
+        return files.create_text(self.spark, f"{self.path}/_snapshots/{0:08d}.data-0", "")
 
     def read(self) -> DataFrame:
-        """All columns, including ``event_date``."""
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+        """All columns, including ``event_date``, of the rows that are the table's now."""
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.data_path())
 
     def rows(self) -> DataFrame:
         """The nine stored columns."""
@@ -75,29 +90,21 @@ class EventTable:
     def append(self, df: DataFrame) -> None:
         """Append rows (matched to the stored columns by name) in one write."""
         (self.laid_out(df).write.mode("append")
-             .partitionBy(PARTITION_COLUMN).parquet(self.path))
+             .partitionBy(PARTITION_COLUMN).parquet(self.data_path()))
 
     def replace(self, df: DataFrame) -> None:
-        """Replace the whole contents in one overwrite.
+        """Replace the whole contents in one step; ``df`` may read this table.
 
-        The new contents are written to a sibling folder first; only when that
-        write has succeeded is it swapped in, so ``df`` may read this table. If the
-        swap fails, the old contents are put back in place.
+        Rows appended while the new contents are written are not in them, so no load may
+        run meanwhile. Of two replacements at once, the one that ends up unused fails.
         """
-        token = uuid.uuid4().hex[:12]
-        staged = f"{self.path}.next-{token}"
-        (self.laid_out(df).write.mode("errorifexists")
-             .partitionBy(PARTITION_COLUMN).parquet(staged))
-        retired = f"{self.path}.old-{token}"
-        if self.exists():
-            files.rename(self.spark, self.path, retired)
-            try:
-                files.rename(self.spark, staged, self.path)
-            except Exception:
-                files.rename(self.spark, retired, self.path)
-                raise
-        else:
-            files.rename(self.spark, staged, self.path)
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        self.laid_out(df).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{folder}")
+        found = self._snapshots()
+        number = int(found[-1].partition(".")[0]) + 1 if found else 0
+        files.create_text(self.spark, f"{self.path}/_snapshots/{number:08d}.{folder}", "")
+        if self.data_path() != f"{self.path}/{folder}":
+            raise RuntimeError(f"{self.path} was replaced by another job at the same time")
 
     def mark_micros(self) -> int | None:
         """Latest stored utc_time as epoch micros, reading only the newest day.
@@ -106,7 +113,7 @@ class EventTable:
         rows by a stopped write is passed over.
         """
         prefix = f"{PARTITION_COLUMN}="
-        days = [n.removeprefix(prefix) for n in files.list_names(self.spark, self.path) if n.startswith(prefix)]
+        days = [n.removeprefix(prefix) for n in files.list_names(self.spark, self.data_path()) if n.startswith(prefix)]
         for day in sorted((d for d in days if d[0].isdigit()), reverse=True):
             latest = (self.read().where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date"))
                           .agg(F.unix_micros(F.max("utc_time"))).first()[0])

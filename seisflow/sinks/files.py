@@ -3,6 +3,7 @@ Spark can write to (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,12 +34,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file holding ``text``; False when it already exists.
 
-    Files are never replaced: creating an existing marker is a no-op.
+    Files are never replaced: creating an existing marker is a no-op. Of several that
+    create the same file at once one succeeds, where the store creates files atomically
+    (HDFS and object stores with conditional writes do).
     """
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if fs.exists(p):
+            return False
+        raise OSError(f"could not create {path}") from error
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

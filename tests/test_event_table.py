@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seisflow.plans import load
 from seisflow.plans.tables import compact, create_event_table
+from seisflow.sinks import files
 from seisflow.sinks.event_table import EventTable
 from seisflow.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def table(spark, sf001, tmp_path):
 
 
 def test_partitions_hold_time_ordered_files(table):
-    for part in glob.glob(os.path.join(table.path, "event_date=*")):
+    for part in glob.glob(os.path.join(table.data_path(), "event_date=*")):
         spans = []
         for f in glob.glob(os.path.join(part, "*.parquet")):
             times = [t for t in pq.read_table(f, columns=["utc_time"]).column(0).to_pylist()]
@@ -56,6 +57,54 @@ def test_compact_drops_exact_repeats_only(spark, sf001, table):
     assert table.mark_micros() == mark
 
 
+class Stopped(BaseException):
+    """Stands for the end of the process: no error handling of the job sees it."""
+
+
+@pytest.mark.parametrize("step", ["writing", "before the switch", "after the switch"])
+def test_a_stopped_replacement_leaves_old_or_new_rows(spark, table, monkeypatch, step):
+    before = sorted(map(tuple, table.rows().collect()), key=str)
+    new = table.rows().limit(3)
+    if step == "writing":
+        new = new.withColumn("reference", F.raise_error(F.lit("stopped")).cast("string"))
+    create = files.create_text
+
+    def stopping(spark, path, text):
+        if step == "after the switch":
+            create(spark, path, text)
+        raise Stopped
+
+    monkeypatch.setattr(files, "create_text", stopping)
+    with pytest.raises((Stopped, Exception)):
+        table.replace(new)
+    monkeypatch.undo()
+    again = EventTable(spark, table.path)
+    assert not again.create()
+    rows = sorted(map(tuple, again.rows().collect()), key=str)
+    assert len(rows) == 3 if step == "after the switch" else rows == before
+    again.replace(again.rows().limit(2))
+    assert again.rows().count() == 2
+
+
+def test_a_creation_that_stopped_is_made_good(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path / "events"))
+    files.make_dirs(spark, f"{table.path}/data-0")
+    assert not table.exists() and table.create() and table.exists() and not table.create()
+    assert table.rows().count() == 0 and table.mark_micros() is None
+
+
+def test_tables_from_before_snapshots_go_on(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "earthquake")
+    path = str(tmp_path / "events")
+    rows.withColumn("event_date", F.to_date("utc_time")).write.partitionBy("event_date").parquet(path)
+    table = EventTable(spark, path)
+    assert not table.create()
+    table.append(table.rows().limit(5))
+    assert table.rows().count() == rows.count() + 5
+    table.replace(table.rows().limit(7))
+    assert table.rows().count() == 7
+
+
 def test_failed_reload_keeps_old_contents(spark, sf001, table):
     feeds = spark.createDataFrame(
         [(1, "ultimos_sismos_Chile", "yyyy/MM/dd HH:mm:ss", 5.0, "a@example.com", [])],

@@ -6,7 +6,6 @@ import pytest
 
 from seisflow.plans.load import Loader, LoadRejected
 from seisflow.plans.tables import create_event_table
-from seisflow.sinks import files
 from seisflow.sinks.event_table import EventTable
 from seisflow.sinks.outbox import Outbox
 from seisflow.sources.payloads import classify_payloads
@@ -52,18 +51,7 @@ def test_whole_numbers_may_have_a_fraction_and_text_may_say_nan(spark, feeds, tm
     assert (row["id"], row["state_earthquake"], row["reference"]) == (12, 1, "NaN")
 
 
-def test_old_rows_stay_when_a_swap_fails_and_creation_runs_once(spark, sf001, tmp_path, monkeypatch):
+def test_creation_runs_once(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{sf001}/earthquake.parquet")
     path = str(tmp_path / "events")
-    n = create_event_table(spark, rows, path).count()
-    assert create_event_table(spark, rows, path).count() == n == rows.count()
-    rename = files.rename
-    for failing in (".next-", "events"):
-        def fails(spark, source, target, failing=failing):
-            if (failing in source) if failing == ".next-" else (source == path):
-                raise OSError("rename failed")
-            rename(spark, source, target)
-        monkeypatch.setattr(files, "rename", fails)
-        with pytest.raises(OSError):
-            EventTable(spark, path).replace(rows.limit(1))
-        assert EventTable(spark, path).rows().count() == n
+    assert create_event_table(spark, rows, path).count() == create_event_table(spark, rows, path).count() == rows.count()
