@@ -40,7 +40,7 @@ def landed_records(payloads: DataFrame, feeds: DataFrame,
 
 def first_seen(records: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """The winning record per id (per group and id when ``group_cols`` is given)."""
-    return first_per_key(records, [*group_cols, "id"])
+    return first_per_key(records, [*group_cols, "id", "unread_id"])
 
 
 def with_event_time(df: DataFrame, patterns: Sequence[str], strict: bool = True) -> DataFrame:
@@ -71,4 +71,4 @@ def sorted_out(payloads: DataFrame, feeds: DataFrame, group_cols: Sequence[str]
     recs = recs.withColumn("_rejected", F.when(F.col("reason").isNotNull(), F.col("payload_id")))
     found = first_seen(recs, [*group_cols, "_rejected"]).where(F.col("complete") | F.col("_rejected").isNotNull())
     return (with_event_time(found, time_patterns(feeds))
-            .drop("_rejected", "record", "missing", "utc_time_text"))
+            .drop("_rejected", "record", "missing", "utc_time_text", "unread_id"))

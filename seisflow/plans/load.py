@@ -12,6 +12,10 @@ A load runs in three steps, each recorded in the table's load log:
 3. alert: write one outbox row per feed with rows above its threshold, skipping
    (load_id, feed_id) pairs already written, then mark the load done.
 
+A run claims the load first, so a retry that starts while the first run still works fails
+instead of appending twice. The claim is given back when the run ends, also by an error; one
+left by a process that died is taken over on request.
+
 A load may be split into parts (fetch days, single payloads) that are applied in
 order, each with the mark left by the parts before it. Because a part's new rows
 are all later than its mark, the mark after a part is the running maximum of the
@@ -22,6 +26,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -143,6 +149,20 @@ class Loader:
         self.settings = settings
         self.log = LoadLog(spark, table.state_dir)
 
+        self._held: dict[str, int] = {}
+
+    @contextmanager
+    def _claimed(self, load_id: str, take_over: bool) -> Iterator[None]:
+        """Hold the load's claim; an outer call of this loader may hold it already."""
+        if load_id in self._held:
+            yield
+            return
+        self._held[load_id] = self.log.claim(load_id, take_over)
+        try:
+            yield
+        finally:
+            self.log.release(load_id, self._held.pop(load_id))
+
     def _load_dir(self, load_id: str) -> str:
         return f"{self.table.state_dir}/loads/{safe_name(load_id)}"
 
@@ -193,14 +213,18 @@ class Loader:
                         schema=json.dumps(schema.jsonValue()) if schema is not None else "")
         return staged
 
-    def finish(self, load_id: str, one_write: bool = False) -> DataFrame:
+    def finish(self, load_id: str, one_write: bool = False, take_over: bool = False) -> DataFrame:
         """Append and alert every part of a staged load not yet done, in part order.
 
         With ``one_write`` all remaining parts go to the table in a single append
         and their messages in a single outbox write (a micro-batch is one unit);
         otherwise each part is appended, alerted and marked done before the next.
-        Returns the rows this call appended.
+        Returns the rows this call appended. ``take_over`` as in ``run``.
         """
+        with self._claimed(load_id, take_over):
+            return self._finish(load_id, one_write)
+
+    def _finish(self, load_id: str, one_write: bool) -> DataFrame:
         staged = self.staged(load_id)
         steps = self.log.steps(load_id)
         if DONE in steps.get(WHOLE_LOAD, set()):
@@ -254,6 +278,7 @@ class Loader:
             path = f"{self._load_dir(load_id)}/resumed-{safe_name(name)}-{uuid.uuid4().hex[:12]}"
             rows.join(present, ["id", "utc_time"], "left_anti").write.parquet(path)
             rows = self.spark.read.parquet(path)
+        self.log.check_claim(load_id, self._held[load_id])
         self.table.append(rows)
         return rows
 
@@ -277,29 +302,32 @@ class Loader:
 
     def run(self, load_id: str, payloads: DataFrame, part: Part | None = None,
             keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
-            one_write: bool = False) -> DataFrame:
+            one_write: bool = False, take_over: bool = False) -> DataFrame:
         """Stage (unless already staged) and finish a load; returns all its staged rows.
 
         A load that was rejected appended nothing, so it may run again once its input is mended.
+        While another run works on the same load, this one fails with LoadClaimed. With
+        ``take_over`` it goes on where a run stopped that is known to be dead.
         """
-        steps = self.log.steps(load_id).get(WHOLE_LOAD, set())
-        if STAGED not in steps:
-            self.stage(load_id, payloads, part, keep, by_part=part is not None and not one_write)
-        if DONE not in steps:
-            self.finish(load_id, one_write=one_write)
-        return self.staged(load_id)
+        with self._claimed(load_id, take_over):
+            steps = self.log.steps(load_id).get(WHOLE_LOAD, set())
+            if STAGED not in steps:
+                self.stage(load_id, payloads, part, keep, by_part=part is not None and not one_write)
+            if DONE not in steps:
+                self.finish(load_id, one_write=one_write)
+            return self.staged(load_id)
 
 
 def load_and_alert(spark: SparkSession, payloads: DataFrame, feeds: DataFrame, table: EventTable,
-                   outbox: Outbox, load_id: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
+                   outbox: Outbox, load_id: str, settings: LoadSettings = LoadSettings(), take_over: bool = False) -> DataFrame:
     """One load of landed payloads: returns its new rows in the stored names and types.
 
     Rejected payloads are quarantined; invalid new rows fail the load before any
     append; alerts are written after the append; a rerun of the same load_id
     appends and alerts nothing twice, and a new load over the same payloads finds
-    nothing newer than the mark.
+    nothing newer than the mark. ``take_over`` goes on with a load whose process died.
     """
-    staged = Loader(spark, table, outbox, feeds, settings).run(load_id, payloads)
+    staged = Loader(spark, table, outbox, feeds, settings).run(load_id, payloads, take_over=take_over)
     return staged.select(*EVENT_COLUMNS)
 
 

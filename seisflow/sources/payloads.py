@@ -197,11 +197,16 @@ def unreadable_field(record: Column) -> Column:
 
 
 def with_typed_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """``records`` with the typed fields, and ``unreadable`` for a load to fail on."""
+    """``records`` with the typed fields, and ``unreadable`` for a load to fail on.
+
+    ``unread_id`` is the text of an id that is no number, so that records with different
+    unreadable ids, or with none, are not taken for one event.
+    """
     typed = typed_fields(F.col(record_col))
     return records.withColumns({
         "id": typed["id"], "state": typed["state"], "utc_time_text": typed["utc_time"],
         "reference": typed["reference"], "magnitude": typed["magnitude"], "scale": typed["scale"],
         "latitude": typed["latitude"], "longitude": typed["longitude"], "depth": typed["depth"],
         "unreadable": unreadable_field(F.col(record_col)),
+        "unread_id": F.when(typed["id"].isNull(), F.nullif(record_value(F.col(record_col), "id"), F.lit("NaN"))),
     })

@@ -83,7 +83,8 @@ class StreamLoad:
             earlier = (seen.where(F.col("batch_id") < F.lit(batch_id))
                            .join(ids, "payload_id", "left_semi").select("payload_id").distinct())
             fresh = batch.join(broadcast_if_small(earlier, BATCH_IDS_BROADCAST_ROWS), "payload_id", "left_anti")
-        self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True)
+        # A batch that runs again was left by a dead process: a checkpoint has one stream at a time.
+        self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True, take_over=True)
         (fresh.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
               .write.mode("append").parquet(self.processed_dir))
 

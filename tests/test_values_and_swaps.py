@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from seisflow.operators.landing import outcomes
 from seisflow.plans.load import Loader, LoadRejected
 from seisflow.plans.tables import create_event_table
 from seisflow.sinks.event_table import EventTable
@@ -55,3 +56,14 @@ def test_creation_runs_once(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{sf001}/earthquake.parquet")
     path = str(tmp_path / "events")
     assert create_event_table(spark, rows, path).count() == create_event_table(spark, rows, path).count() == rows.count()
+
+
+def test_a_missing_id_does_not_hide_an_unreadable_one(spark, feeds, tmp_path):
+    payloads = landed(spark, '{"a": [%s]}' % ", ".join(RECORD % (i, "x", "5") for i in ("null", '"abc"', '"abd"', "3", '"abc"', "null")))
+    table = EventTable(spark, str(tmp_path / "events"))
+    table.create()
+    with pytest.raises(LoadRejected, match="unreadable id"):
+        Loader(spark, table, Outbox(spark, str(tmp_path / "outbox")), feeds).run("l", payloads)
+    assert table.rows().count() == 0
+    found = [(r["pos"], r["outcome"]) for r in outcomes(payloads, feeds, None).orderBy("pos").collect()]
+    assert found == [(0, "incomplete"), (1, "new"), (2, "new"), (3, "new"), (4, "duplicate"), (5, "duplicate")]
