@@ -42,7 +42,8 @@ INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd ma
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A new block of these ends an open paragraph or item of the same kind.
 CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
-OUTSIDE = set("head title nav header footer aside form button dialog menu".split())
+OUTSIDE = set("head title nav header footer aside button dialog label legend menu".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 dt th caption".split())
 # Whole names of classes, ids and roles: "site-header" and "comments-area" stand for what they say, "no-sidebar" and "tag-search" do not.
 OUTSIDE_ROLE = re.compile(
     r"(?:(?:site|main|global|top)[_-]?(?:header|footer|nav\w*|menu)|(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|related|recommended|"
@@ -61,7 +62,7 @@ def token(around: int, content: str) -> int:
 class Element:
     """An open or closed element of a page, and what decides whether its text counts."""
 
-    __slots__ = ("tag", "up", "key", "barred", "named", "article", "in_article", "mains", "articles", "size", "outside")
+    __slots__ = ("tag", "up", "key", "barred", "named", "article", "in_article", "mains", "articles", "size", "outside", "role")
 
     def __init__(self, tag: str, up: Element | None, role: str = ""):
         self.tag, self.up = tag, up
@@ -71,7 +72,8 @@ class Element:
         self.article = up.article if up else None  # the outermost one
         self.in_article = tag == "article" or bool(up and up.in_article)
         self.barred = bool(up and up.barred) or tag in OUTSIDE and not (self.article and tag == "header")
-        self.named = (nested or tag not in WRAPPERS) and any(map(OUTSIDE_ROLE.fullmatch, role.split()))
+        self.role = role
+        self.named = tag == "form" or (nested or tag not in WRAPPERS) and any(map(OUTSIDE_ROLE.fullmatch, role.split()))
         if tag in ("main", "article") and not self.article:
             self.article = self
         self.mains = self.articles = self.size = 0
@@ -135,7 +137,9 @@ def blocks(page: str) -> list[Block]:
         element.up.size += element.size
     for element in elements[1:]:
         # What holds the main part of the page is no part of the site around it, whatever its class.
-        holds_article = element.mains or element.articles and element.articles == root.articles and 2 * element.size > root.size
+        # Some servers wrap whole pages in a form.
+        most = (element.tag == "form" or element.articles and element.articles == root.articles) and 2 * element.size > root.size
+        holds_article = element.mains or most
         element.outside = element.up.outside or element.barred or element.named and not holds_article
     return [b for b in found_blocks if not b.element.outside]
 
@@ -197,19 +201,44 @@ def slot(element: Element, template: set[int]) -> int:
     return element.key
 
 
+def part_of_text(found: list[Block], repeated: list[bool]) -> list[bool]:
+    """Which of the repeated blocks belong to the text around them, as "Ingredients" does in every recipe.
+
+    A heading does if text of the page's own follows it in the same element; any other block
+    if it stands between such text and its element has no name of its own.
+    """
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for i, (block, known) in enumerate(zip(found, repeated)):
+        element = None if known else block.element
+        while element:
+            first.setdefault(id(element), i)
+            last[id(element)] = i
+            element = element.up
+
+    def belongs(i: int, element: Element) -> bool:
+        around = id(element.up or element)
+        followed = last.get(around, -1) > i
+        return followed and (element.tag in HEADINGS or not element.role and first[around] < i)
+
+    return [known and belongs(i, block.element) for i, (block, known) in enumerate(zip(found, repeated))]
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The text of the page's slots that belong to the article, one block a line.
 
     A marked article is taken for it unless some slot outside holds more text; then
     several marked ones are teasers, and a single one is a part of the article.
     """
-    kept = [(b, slot(b.element, template), b.key() in template) for b in blocks(page)]
+    found = blocks(page)
+    repeated = [b.key() in template for b in found]
+    kept = [(b, slot(b.element, template), known and not own) for b, known, own in zip(found, repeated, part_of_text(found, repeated))]
     own: Counter[int] = Counter()
-    repeated: Counter[int] = Counter()
+    shared: Counter[int] = Counter()
     for block, place, known in kept:
-        (repeated if known else own)[place] += len(block.text)
+        (shared if known else own)[place] += len(block.text)
     # Where the template would leave a little of a slot, or nothing of the page, the page is a version of others and the text its own.
-    versions = {place for place, n in repeated.items() if not own or 0 < own[place] < VERSION_SHARE * (n + own[place])}
+    versions = {place for place, n in shared.items() if not own or 0 < own[place] < VERSION_SHARE * (n + own[place])}
     free = [(b, place) for b, place, known in kept if not known or place in versions]
     marked = [b for b, _ in free if b.element.article]
     outside: Counter[int] = Counter()
