@@ -3,19 +3,21 @@
 A payload is one polled response: ``payload_id, feed_id, url, status, fetched_at,
 body``. A good body is a JSON object whose feed's envelope key holds an array of
 records, newest first. Every landed row is parsed where it lies. Copies of a payload,
-landed twice, are collapsed later on slim columns or by the first-seen rule, which
-makes identical copies tie.
+landed twice, are dropped before the parse (``landed_once``), or collapsed later on slim
+columns or by the first-seen rule, which makes identical copies tie.
 """
 
 from __future__ import annotations
 
 import weakref
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seisflow.config import DOUBLE_FIELDS, INTEGER_FIELDS, TEXT_FIELDS
+from seisflow.operators.sizing import broadcast_if_small
 
 # Reasons a payload is set aside, in the order they are tested.
 REASON_BAD_STATUS = "bad status"
@@ -90,6 +92,30 @@ def normalised_record(record: Column) -> Column:
     return F.transform_values(record, lambda k, v: value_text(v))
 
 
+# Up to this many payload ids that landed more than once are sent to every task.
+REPEATED_BROADCAST_ROWS = 1_000_000
+
+
+def landed_once(payloads: DataFrame) -> DataFrame:
+    """``payloads`` without the copies of payloads that landed more than once.
+
+    Copies are found from the ids alone. Where the rows come straight from files, one copy is
+    picked by its file and position, so no body is moved; other rows are joined with the
+    repeated ids, and only those that have copies are shuffled.
+    """
+    try:
+        place = payloads.select("payload_id", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+        placed = payloads.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:  # no rows of a file
+        ids = payloads.groupBy("payload_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("payload_id")
+        repeated = broadcast_if_small(ids, REPEATED_BROADCAST_ROWS)
+        copies = payloads.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+        return payloads.join(repeated, "payload_id", "left_anti").unionByName(copies)
+    kept = place.groupBy("payload_id").agg(F.min("_place").alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return (placed.join(broadcast_if_small(kept, REPEATED_BROADCAST_ROWS), "payload_id", "left")
+            .where(F.col("_kept").isNull() | (F.col("_place") == F.col("_kept"))).select(*payloads.columns))
+
+
 def classify_payloads(payloads: DataFrame, feeds: DataFrame, keys: list[str] | None = None,
                       parse_partitions: int | None = None) -> DataFrame:
     """Parse every landed row and decide whether the load accepts it.

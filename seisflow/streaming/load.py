@@ -5,7 +5,8 @@ payload_id order: every payload is taken alone, with the mark left by the
 payloads before it, and the batch's rows are appended in one write before the
 next batch starts. The stream keeps no keyed state: the mark follows the stored
 table, not the input, so it is read inside each batch. A payload_id seen in an
-earlier batch is skipped by a log of processed ids.
+earlier batch is skipped by a log of processed ids, which is partitioned by spans of ids:
+a batch opens only the spans its own ids fall into.
 
 Restarts: the checkpoint records which files each batch read; the load log
 records how far each batch's load got, so a replayed batch finishes its own load
@@ -14,7 +15,7 @@ instead of loading again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,9 @@ from seisflow.sinks.outbox import Outbox
 # A micro-batch's payload ids up to this count are broadcast for the redelivery check.
 BATCH_IDS_BROADCAST_ROWS = 1_000_000
 
+# Payload ids in one partition of the log of processed ids.
+SPAN_IDS = 1_000_000
+
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("feed_id", T.LongType()),
@@ -40,6 +44,9 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
+def _span() -> Column:
+    return F.floor(F.col("payload_id") / SPAN_IDS)
+
 
 def payload_part() -> Part:
     """Split a micro-batch's load by payload, in payload_id order."""
@@ -68,13 +75,14 @@ class StreamLoad:
     def load_id(self, batch_id: int) -> str:
         return f"{self.name}-batch-{batch_id:09d}"
 
-    def _processed(self) -> DataFrame | None:
-        if not files.list_names(self.spark, self.processed_dir):
-            return None
-        return self.spark.read.parquet(self.processed_dir)
+    def processed(self, batch: DataFrame) -> DataFrame | None:
+        """The log's entries (payload_id, batch_id) in the spans that the ids of ``batch`` fall into."""
+        spans = {f"span={r[0]}" for r in batch.select(_span()).distinct().collect()}
+        found = sorted(spans.intersection(files.list_names(self.spark, self.processed_dir)))
+        return self.spark.read.schema("payload_id bigint, batch_id bigint").parquet(*(f"{self.processed_dir}/{name}" for name in found)) if found else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._processed()
+        seen = self.processed(batch)
         fresh = batch
         if seen is not None:
             # Look up only this batch's ids in the log, then drop the ones found:
@@ -85,8 +93,8 @@ class StreamLoad:
             fresh = batch.join(broadcast_if_small(earlier, BATCH_IDS_BROADCAST_ROWS), "payload_id", "left_anti")
         # A batch that runs again was left by a dead process: a checkpoint has one stream at a time.
         self.loader.run(self.load_id(batch_id), fresh, payload_part(), one_write=True, take_over=True)
-        (fresh.select("payload_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("append").parquet(self.processed_dir))
+        (fresh.select("payload_id", _span().alias("span")).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .write.mode("append").partitionBy("span").parquet(self.processed_dir))
 
     def appended(self) -> DataFrame:
         """Every row the stream's loads appended, with the payload that brought it."""

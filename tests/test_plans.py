@@ -48,3 +48,13 @@ def test_reports_read_only_the_columns_they_use(spark, sf):
 def test_bodies_are_parsed_once(spark, sf, report):
     plan = report(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("report", [landing.envelope_unnest, landing.records_to_table], ids=lambda f: f.__name__)
+def test_records_are_not_shuffled_to_drop_copies(spark, sf, report):
+    df = report(spark, sf)
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_text(df)
+    parse = plan.index("from_json") if "from_json" in plan else plan.index("Generate")
+    # The plan is printed from the last step to the first: nothing before the parse in print moves rows.
+    assert "Exchange" not in plan[:parse]
