@@ -26,21 +26,23 @@ RESPONSE_SCHEMA = ("payload_id long, feed_id long, url string, status int, fetch
                    "body string, error string")
 
 
+def answer(url: str | None, timeout_s: float) -> tuple[int | None, str, str | None]:
+    """Status, body and error text of one request; a failed one has an empty body unless the server sent one."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+            return getattr(resp, "status", None), resp.read().decode("utf-8", errors="replace"), None
+    except urllib.error.HTTPError as e:
+        return e.code, e.read().decode("utf-8", errors="replace"), None
+    except (OSError, ValueError, AttributeError) as e:
+        return None, "", f"{type(e).__name__}: {e}"
+
+
 def _poller(timeout_s: float):
     def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for addresses in batches:
             for payload_id, feed_id, url in zip(addresses["payload_id"], addresses["feed_id"], addresses["url"]):
-                status, body, error = None, "", None
                 fetched = pd.Timestamp.now(tz="UTC")
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        status = getattr(resp, "status", None)
-                        body = resp.read().decode("utf-8", errors="replace")
-                except urllib.error.HTTPError as e:
-                    status = e.code
-                    body = e.read().decode("utf-8", errors="replace")
-                except (OSError, ValueError, AttributeError) as e:
-                    error = f"{type(e).__name__}: {e}"
+                status, body, error = answer(url, timeout_s)
                 yield pd.DataFrame({"payload_id": [payload_id], "feed_id": [feed_id], "url": [url],
                                     "status": pd.array([status], dtype="Int32"), "fetched_at": [fetched],
                                     "body": [body], "error": pd.array([error], dtype="string")})
