@@ -3,8 +3,9 @@
 Every text becomes a hashed vector of its byte trigrams, projected to a few
 dimensions by a fixed random matrix. The documents are range-sorted by the position
 of that point on a Hilbert curve, so neighbours in the order have similar wording,
-and each partition is then cut into sequences in curve order. Texts are shuffled
-once and tokenised once, after the sort.
+and each partition is then cut into sequences in curve order. Ranges hold about as many
+bytes each, however long the texts crowd. Texts are shuffled once and tokenised once,
+after the sort.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import encoded, joined_bytes, prepare_batches, read_documents
+from seisflow.llm.common import encoded, joined_bytes, prepare_batches, read_documents, staged
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1  # closes every document
 DIMENSIONS, BITS = 3, 16
 VECTOR_BUCKETS = 1 << 14
+TIE_BITS = 15  # for places of documents with the same key
+LEAST_RANGE_BYTES = 1 << 21
+PARTS_OF_RANGE = 64  # that a range's texts are weighed in
 
 _PROJECTION = np.random.default_rng(2).standard_normal((DIMENSIONS, VECTOR_BUCKETS)).astype(np.float32)
 
@@ -48,9 +52,10 @@ def project(texts: list[bytes]) -> np.ndarray:
         for k in range(DIMENSIONS):
             weights = np.append(_PROJECTION[k][bucket], np.float32(0))
             sums[full, k] = np.add.reduceat(weights, bounds, dtype=np.float64)[::2]
-    unit = sums / np.sqrt(np.maximum(lengths, 1))[:, None]
+    # A mean, so that a text and its repetition have the same wording.
+    unit = sums / np.maximum(lengths, 1)[:, None]
     # Squash to 0..1; documents of one language crowd together, which 16 bits still tell apart.
-    return (0.5 * (1 + unit / (4 + np.abs(unit))) * ((1 << BITS) - 1)).astype(np.int64)
+    return (0.5 * (1 + unit / (0.1 + np.abs(unit))) * ((1 << BITS) - 1)).astype(np.int64)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -81,14 +86,47 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def with_curve_key(documents: DataFrame) -> DataFrame:
-    """(doc_id, text) with the text's position on the curve."""
+def places(keys: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
+    """Places in the order of ``keys``, in which documents with the same key are spread by their doc_id."""
+    ids = doc_ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64)
+    return keys << TIE_BITS | ((ids + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TIE_BITS)).astype(np.int64)
+
+
+def range_bounds(documents: DataFrame) -> list[int]:
+    """Places on the curve that cut (doc_id, text) into ranges of about as many bytes each.
+
+    There are as many ranges as shuffle partitions, or fewer where those would hold less than
+    LEAST_RANGE_BYTES.
+    """
+    def sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = encoded(batch.column(1))
+            found = places(hilbert_keys(project(texts)), batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([len(x) + 1 for x in texts], pa.int64())], ["place", "size"])
+
+    sizes = staged(documents.mapInArrow(sized, "place long, size long"), "curve-places")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    n = min(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // LEAST_RANGE_BYTES + 1)
+    if n == 1:
+        return []
+    # A place counts once for every part of a range that its text fills; what is left over counts by chance.
+    parts = F.floor(F.col("size") * (PARTS_OF_RANGE * n / total) + F.pmod(F.xxhash64("place"), F.lit(1 << 20)) / (1 << 20)).cast("int")
+    weighed = sizes.withColumn("parts", parts).where("parts > 0").select("place", F.explode(F.sequence(F.lit(1), "parts")))
+    return weighed.agg(F.percentile_approx("place", [i / n for i in range(1, n)], 20 * n)).first()[0] or []
+
+
+def along_curve(documents: DataFrame) -> DataFrame:
+    """(doc_id, text) with the text's ``curve_key``, range-sorted by it."""
+    bounds = np.array(range_bounds(documents), np.int64)
+
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = hilbert_keys(project(encoded(batch.column(1))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "curve_key"])
+            ranges = np.searchsorted(bounds, places(keys, batch.column(0))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64()), pa.array(ranges)], ["doc_id", "text", "curve_key", "range"])
 
-    return documents.mapInArrow(keyed, "doc_id long, text string, curve_key long")
+    ranged = documents.mapInArrow(keyed, "doc_id long, text string, curve_key long, range int").repartitionById(len(bounds) + 1, "range")
+    return ranged.drop("range").sortWithinPartitions("curve_key", "doc_id")
 
 
 def plain(word: str) -> bool:
@@ -204,8 +242,7 @@ def pack(documents: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS
     an empty table gives an empty result.
     """
     prepare_batches(documents.sparkSession)
-    ordered = with_curve_key(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))) \
-        .repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id")
+    ordered = along_curve(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key"]
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seisflow.llm.bpe import Decoder, Encoder, decode_documents, encode_documents, read_ranks, token_digests
@@ -87,3 +88,27 @@ def test_word_tokenizer_matches_the_library_on_odd_texts():
     # In small batches most words are met apart from those that change.
     tokenizer = WordTokenizer(WORDS)
     assert [x.tolist() for at in range(0, 3000, 3) for x in tokenizer.encode(pa.array(texts[at:at + 3]))] == want
+
+
+def test_length_does_not_decide_the_place_on_the_curve():
+    from seisflow.llm.packing import project
+
+    rng = random.Random(4)
+    wordings = [" ".join("".join(rng.choices(letters, k=5)) for _ in range(80)).encode() for letters in ("aeionrt ", "kwzjöü ", "0123456789")]
+    points = [project([text * n for n in (1, 10, 200)]) for text in wordings]
+    for mine, other in zip(points, points[1:]):
+        assert np.abs(mine - mine[0]).max() * 20 < np.abs(mine[0] - other[0]).max()
+
+
+def test_ranges_hold_as_many_bytes_each(spark, monkeypatch):
+    from seisflow.llm import packing
+
+    monkeypatch.setattr(packing, "LEAST_RANGE_BYTES", 20_000)
+    rng = random.Random(5)
+    rows = [(i, "the same text " * 30) for i in range(400)]  # a third of all bytes at one point of the curve
+    rows += [(1000 + i, " ".join("".join(rng.choices("aeionrtdlks", k=6)) for _ in range(rng.choice((3, 30, 900))))) for i in range(150)]
+    ordered = packing.along_curve(spark.createDataFrame(rows, "doc_id long, text string"))
+    sizes = [r[0] for r in ordered.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).select("sum(length(text))").collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+    bounds = [(r[1], r[2]) for r in ordered.groupBy(F.spark_partition_id().alias("p")).agg(F.min("curve_key"), F.max("curve_key")).orderBy("p").collect()]
+    assert all(end <= start for (_, end), (start, _) in zip(bounds, bounds[1:]))
