@@ -41,11 +41,19 @@ def text_hash() -> Column:
 
 
 def decided_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that ``kept`` names by (doc_id, text_hash), each once, with all columns."""
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_hash().alias("hash"))
-    named = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    return (rows.join(named, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
-            .dropDuplicates(["id", "hash"]).select("row.*"))
+    """The rows of ``documents`` that ``kept`` names by (doc_id, text_hash), each once, with all columns.
+
+    The match and the removal of repeats have the same plain keys, so one shuffle of
+    the documents serves both.
+    """
+    keys = ["unnamed", "id", "hash"]
+
+    def keyed(doc_id: Column, hashed: Column) -> list[Column]:
+        return [doc_id.isNull().alias("unnamed"), F.coalesce(doc_id.cast("long"), F.lit(0)).alias("id"), hashed.alias("hash")]
+
+    rows = documents.select(F.struct("*").alias("row"), *keyed(F.col("doc_id"), text_hash()))
+    named = kept.select(*keyed(F.col("doc_id"), F.col("text_hash")))
+    return rows.join(named, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def encoded(column: pa.Array) -> list[bytes]:

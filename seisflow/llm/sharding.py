@@ -1,4 +1,4 @@
-"""Sharding by vector bin packing: bytes, tokens and rows are balanced jointly.
+"""Sharding by vector bin packing: bytes, tokens (words) and rows are balanced jointly.
 
 Documents with equal texts form a group that stays together. Groups are packed by
 their three-dimensional size: the largest first, each into the shard whose residual
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from seisflow.llm.common import read_documents, staged
 
 SHARDS = 16
+WORD = r"[^\x20\x09-\x0D]++"  # counts as a token
 BUNDLES_PER_SHARD = 256
 # A group is split when it exceeds this part of a shard in any dimension, so at most
 # 3 * SHARDS * PARTS_PER_SHARD groups are ever split.
@@ -52,7 +53,7 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = staged(documents.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        (F.length(text) - F.length(F.translate(text, " \n\t\r", "")) + 1).cast("long").alias("tokens"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("tokens"),
         F.xxhash64(text).alias("text_group"), F.monotonically_increasing_id().alias("row")), "shard-rows")
     sums = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     total = rows.agg(*sums).first()
