@@ -102,10 +102,12 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     differing = list(combinations(range(8), max_bits))
     masks = [~sum(0xFF << 8 * i for i in bytes_) & (1 << 64) - 1 for bytes_ in differing]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    # Every fingerprint becomes many postings, so they are dealt to all tasks first: a set number is never merged into fewer.
+    # Every fingerprint becomes many postings, so they are dealt to all tasks first. Spark keeps a set
+    # number of tasks, and skips a shuffle only if the one before it had the same key.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.repartition(tasks, F.xxhash64("fingerprint"))
     postings = (
-        distinct.repartition(tasks, "fingerprint").select("fingerprint", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed))).alias("positions", "shared"))
+        dealt.select("fingerprint", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed))).alias("positions", "shared"))
         .groupBy("positions", "shared").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
         .select("positions", "members"))
 
