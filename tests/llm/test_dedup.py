@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import defaultdict
 
@@ -19,6 +20,31 @@ def test_equal_texts_form_a_group(odd_documents):
     assert sorted(r["kept"] for r in rows if r["doc_id"] in (9, None)) == [False, False, True]
 
 
+def test_equal_texts_match_comparing_all_of_them(spark):
+    rng = random.Random(7)
+    long = ["".join(rng.choices("abcd efgh\n", k=40_000)) for _ in range(3)]
+    # Texts that differ in one character at either end, in case, or not at all.
+    pool = [None, "", " ", "É", "é", *long, *(t.upper() for t in long), *(t + "x" for t in long), *("y" + t[1:] for t in long)]
+    rows = [(i, rng.choice(pool)) for i in rng.sample(range(-100, 300), 150)]
+    folded = {i: "".join(c.lower() if c.isascii() else c for c in text or "") for i, text in rows}
+    want = {}
+    for i, text in folded.items():
+        same = [j for j, other in folded.items() if other == text]
+        want[i] = (max(same), len(same), i == max(same), hashlib.sha256(text.encode()).hexdigest())
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in got} == want and len(got) == 150
+
+
+def test_near_duplicates_of_odd_rows(odd_documents):
+    rows = near_duplicates(odd_documents).collect()
+    assert len(rows) == 12
+    by_id = {r["doc_id"]: r for r in rows}
+    blank = {by_id[i]["component_id"] for i in (1, 2, 3)}
+    assert blank == {1} and by_id[1]["fingerprint"] == "0" * 16 and by_id[5]["component_id"] == 4
+    assert by_id[None]["component_id"] == 9  # a row without doc_id joins the group of its text
+    assert sorted(r["kept"] for r in rows if r["component_id"] == 9) == [False, False, True]
+
+
 def test_kept_rows_come_back_whole_and_once(odd_documents):
     kept = decided_rows(odd_documents, exact_duplicates(odd_documents).where("kept"))
     assert kept.columns == odd_documents.columns

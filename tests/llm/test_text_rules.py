@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 from seisflow.llm.html_text import extracted, main_text
@@ -166,6 +167,7 @@ def test_shards_are_even_and_gapless(spark, odd_documents, no_documents):
     for r in rows:
         sizes[r["shard"]] += r["size"]
         slots.setdefault(r["shard"], []).append(r["slot"])
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in rows} == {i: (len(t) + 1, zlib.crc32(t.encode())) for i, t in enumerate(texts)}
     assert len(rows) == 3000 and max(sizes.values()) < 1.02 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert {r["size"] for r in sharded(odd_documents).where("doc_id in (1, 2)").collect()} == {1} and sharded(no_documents).count() == 0
