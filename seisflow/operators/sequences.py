@@ -112,8 +112,10 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
 def sequences(table: DataFrame) -> DataFrame:
     """id, mainshock_id, role and n_events (of the mainshock's whole sequence) of every placed event.
 
-    Rounds go on until every event is settled. Each settles at least the greatest open event
-    of every region, and their number grows with the logarithm of the number of events.
+    Events without a time, a magnitude or a valid place take no part; an empty table gives an
+    empty result. Rounds go on until every event is settled, and each settles at least the
+    greatest open event of every region. They are few unless strength falls steadily from
+    neighbour to neighbour over long chains.
     """
     events = _written(placed_events(table), "placed-events")
     steps = sorted(r["own_step"] for r in events.select("own_step").distinct().collect())  # whole magnitudes: a handful
