@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seisflow.session import prepare_session
 from seisflow.sinks import files
@@ -34,16 +35,17 @@ def _snapshot(path: str):
     return write
 
 
-def _latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot; an attempt that stopped half-way has no success marker."""
+def _latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete snapshot; an attempt that stopped half-way has no success marker.
+    Before anything has landed there is none, and no rows."""
     for name in sorted(files.list_names(spark, path), reverse=True):
         if name.startswith("batch=") and files.exists(spark, f"{path}/{name}/_SUCCESS"):
             return spark.read.parquet(f"{path}/{name}")
-    raise FileNotFoundError(f"no complete snapshot in {path}")
+    return spark.createDataFrame([], schema)
 
 
 def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame, state_dir: str,
-                       glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                       glob: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Run both statistics streams over what has landed, then stop; returns per feed
     with payloads: n_payloads, n_rejected, n_empty, n_records, n_distinct_ids,
     last_fetched_at."""
@@ -80,8 +82,8 @@ def stream_feed_health(spark: SparkSession, landing_dir: str, feeds: DataFrame,
     for q in running:
         q.awaitTermination()
 
-    p = _latest(spark, out_payloads)
-    i = _latest(spark, out_ids)
+    p = _latest(spark, out_payloads, payload_stats.schema)
+    i = _latest(spark, out_ids, id_stats.schema)
     zero = F.lit(0).cast("bigint")
     return (p.join(i, "feed_id", "left")
              .select("feed_id", *[F.coalesce(F.col(n).cast("bigint"), zero).alias(n)

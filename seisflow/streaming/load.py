@@ -54,12 +54,15 @@ def payload_part() -> Part:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """Landed payload files as a stream, oldest file first, ``files_per_batch`` at a time."""
-    return (spark.readStream.schema(PAYLOAD_SCHEMA)
-                 .option("pathGlobFilter", glob)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(landing_dir))
+                  files_per_batch: int | None = 1) -> DataFrame:
+    """Landed payload files as a stream, oldest file first, ``files_per_batch`` at a time (None: all).
+
+    ``landing_dir`` may also be a pattern of files and folders. ``glob`` matches names of files only.
+    """
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("pathGlobFilter", glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 class StreamLoad:
@@ -112,12 +115,14 @@ class StreamLoad:
 
 def stream_load(spark: SparkSession, landing_dir: str, table: EventTable, outbox: Outbox,
                 feeds: DataFrame, checkpoint_dir: str, name: str = "landing",
-                glob: str = "*.parquet", files_per_batch: int = 1,
+                glob: str = "*.parquet", files_per_batch: int | None = 1,
                 source: DataFrame | None = None) -> DataFrame:
     """Process what has landed, then stop; returns every row appended by the stream.
 
     The landing folder holds Parquet payload files unless ``source`` gives
-    another payload stream (such as ``sources.files.stream_landed_files``).
+    another payload stream (such as ``sources.files.stream_landed_files``). Payloads are
+    taken in payload_id order within a micro-batch: where files hold them in any order,
+    take all files in one (``files_per_batch`` None).
     Restarting with the same ``checkpoint_dir`` and ``name`` resumes where it stopped.
     """
     prepare_session(spark)

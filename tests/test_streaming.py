@@ -76,6 +76,12 @@ def test_stream_feed_health_matches_batch(spark, sf, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_feed_health_before_anything_has_landed(spark, sf, tmp_path):
+    (tmp_path / "landing").mkdir()
+    got = stream_feed_health(spark, str(tmp_path / "landing"), read_feeds(spark, sf), str(tmp_path / "state"))
+    assert got.collect() == [] and "n_distinct_ids" in got.columns
+
+
 def test_replayed_batch_after_a_stop_mid_append(spark, sf, tmp_path):
     """A micro-batch that stopped after appending part of its rows and before its
     alerts, replayed with the same batch id, ends with each row and message once."""
