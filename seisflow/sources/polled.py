@@ -22,6 +22,7 @@ import datetime as dt
 import time
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -31,6 +32,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from seisflow.sources.fetch import answer
 
 ANSWER_SCHEMA = "feed_id long, round int, url string, status int, fetched_at timestamp, body string, error string"
+_ARROW_SCHEMA = pa.schema([("feed_id", pa.int64()), ("round", pa.int32()), ("url", pa.string()), ("status", pa.int32()),
+                           ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string()), ("error", pa.string())])
+
+# Answers are handed to Spark as soon as their texts hold so many characters, however many are due.
+BATCH_CHARS = 4_000_000
+# Addresses are read so many at a time, through a buffer of so many bytes.
+ADDRESSES_READ, BUFFER_BYTES = 100, 1_000_000
 
 
 def write_addresses(addresses: DataFrame, folder: str, groups: int) -> None:
@@ -61,15 +69,31 @@ class _Polls:
         found = store.get_file_info(fs.FileSelector(path))
         return [_Group(file.path, after, upto) for file in found if file.base_name.endswith(".parquet")]
 
-    def read(self, group: _Group) -> Iterator[tuple]:
+    def read(self, group: _Group) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
+        for row in self._answers(group):
+            rows.append(row)
+            chars += len(row[2] or "") + len(row[5])
+            if chars >= BATCH_CHARS:
+                yield _batch(rows)
+                rows, chars = [], 0
+        if rows:
+            yield _batch(rows)
+
+    def _answers(self, group: _Group) -> Iterator[tuple]:
         store, _ = _opened(self.folder)
-        for batch in pq.ParquetFile(store.open_input_file(group.file)).iter_batches(1000):
+        addresses = pq.ParquetFile(store.open_input_file(group.file), buffer_size=BUFFER_BYTES)
+        for batch in addresses.iter_batches(ADDRESSES_READ):
             for feed_id, url, own_round in zip(*(batch[name].to_pylist() for name in ("feed_id", "url", "round"))):
                 if own_round is None or group.after < own_round <= group.upto:
                     fetched = dt.datetime.now(dt.timezone.utc)
                     yield feed_id, own_round or group.upto, url, *_placed(answer(url, self.timeout_s), fetched)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
+
+
 def _placed(found: tuple, fetched: dt.datetime) -> tuple:
     status, body, error = found
     return status, fetched, body, error
