@@ -4,8 +4,9 @@ Merging by rank gives each piece of text exactly one token sequence, and it is t
 only one in which every two neighbouring tokens would also come out of merging
 their own bytes. That makes encoding a finite-state job: read bytes, keep every
 way to be inside a token after a valid beginning, and drop those that die. The
-transducer's states (sets of such ways) are built when first reached, and a token
-is emitted as soon as all surviving ways agree on it.
+transducer's states (sets of such ways) are built when first reached. Each beginning of
+a piece has one sequence too, so a state emits the last token of what has been read, and
+the tokens of a piece are found from its end backwards.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -33,20 +33,19 @@ PIECES = regex.compile(
 # No piece goes on from a word into the white space after it, so these parts split on their own.
 PARTS = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-Way = tuple[int, int, tuple[int, ...]]  # token before, trie node inside the open token, tokens not yet emitted
+Way = tuple[int, int]  # token before, trie node inside the open token
 
 
 class State:
-    """A set of ways to read the bytes so far, and the steps already worked out from it."""
+    """The ways to be inside a token after the bytes so far, and the steps already worked out from it.
 
-    __slots__ = ("steps", "ways")
+    The last way is to begin a token here, after ``last``, the token that ends here.
+    """
 
-    def __init__(self, ways: tuple[Way, ...]):
-        self.ways, self.steps = ways, {}
+    __slots__ = ("last", "steps", "ways")
 
-    def rest(self) -> tuple[int, ...]:
-        """What is left to emit if the piece ends here: that of the way with no open token."""
-        return next(pending for _, node, pending in self.ways if node == 0)
+    def __init__(self, ways: tuple[Way, ...]):
+        self.ways, self.last, self.steps = ways, ways[-1][0], {}
 
 
 class Encoder:
@@ -73,7 +72,7 @@ class Encoder:
         self._restart()
 
     def _restart(self) -> None:
-        self.start = State(((-1, 0, ()),))
+        self.start = State(((-1, 0),))
         self.states = {self.start.ways: self.start}
 
     def merged(self, text: bytes) -> list[int]:
@@ -98,25 +97,27 @@ class Encoder:
             known = self.pairs[before, token] = self.merged(b"".join(self.tokens[t] for t in expected)) == expected
         return known
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that are now certain."""
+    def step(self, state: State, byte: int) -> State:
+        """The state after ``byte``."""
         ways: list[Way] = []
-        for before, node, pending in state.ways:
+        last = None
+        for before, node in state.ways:
             inside = self.trie[node].get(byte)
             if inside is None:
                 continue
             if self.trie[inside]:
-                ways.append((before, inside, pending))
-            token = self.token_at.get(inside)
-            if token is not None and self.follows(before, token):
-                ways.append((token, 0, (*pending, token)))
-        agreed = os.path.commonprefix([pending for _, _, pending in ways])
-        ways = tuple((before, node, pending[len(agreed):]) for before, node, pending in ways)
-        after = self.states.get(ways)
+                ways.append((before, inside))
+            # Only one token can end here, and the longest ones, which come first, are the likeliest.
+            if last is None:
+                token = self.token_at.get(inside)
+                if token is not None and self.follows(before, token):
+                    last = token
+        key = (*ways, (last, 0))
+        after = self.states.get(key)
         if after is None:
-            after = self.states[ways] = State(ways)
-        state.steps[byte] = after, agreed
-        return after, agreed
+            after = self.states[key] = State(key)
+        state.steps[byte] = after
+        return after
 
     def piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -124,19 +125,31 @@ class Encoder:
         if len(self.states) > self.MOST_STATES:
             self._restart()
             self.pairs.clear()
-        state, out = self.start, []
+        state, lasts = self.start, []
         for byte in piece:
-            state, tokens = state.steps.get(byte) or self.step(state, byte)
-            out += tokens
-        return [*out, *state.rest()]
+            state = state.steps.get(byte) or self.step(state, byte)
+            lasts.append(state.last)
+        out, end = [], len(lasts)
+        while end:
+            out.append(lasts[end - 1])
+            end -= len(self.tokens[out[-1]])
+        return out[::-1]
 
     def _part(self, part: str) -> tuple[int, ...]:
         if len(self.parts) > self.MOST_PARTS:
             self.parts.clear()
-        ids = tuple(chain.from_iterable(self.piece(p.encode()) for p in PIECES.findall(part)))
+        ids: list[int] = []
+        for piece in PIECES.findall(part):
+            # Words come back with other punctuation, so pieces are remembered as well.
+            known = self.parts.get(piece)
+            if known is None:
+                known = tuple(self.piece(piece.encode()))
+                if len(piece) < 64:
+                    self.parts[piece] = known
+            ids += known
         if len(part) < 64:
-            self.parts[part] = ids
-        return ids
+            self.parts[part] = tuple(ids)
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         known = self.parts.get
@@ -206,6 +219,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(ranks_path)
         decoder = Decoder(encoder.tokens)
+        decimal = {rank: str(rank) for rank in encoder.tokens}
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column(1).to_pylist():
@@ -214,7 +228,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
                 for part in decoder.stream(ids):
                     decoded.update(part.encode())
                 counts.append(len(ids))
-                ids_digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                ids_digests.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
                 text_digests.append(decoded.hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
