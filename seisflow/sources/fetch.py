@@ -52,29 +52,30 @@ def _poller(timeout_s: float):
 def numbered(addresses: DataFrame, first_payload_id: int) -> DataFrame:
     """payload_id, feed_id and url per address, numbered without gaps in ``position`` order.
 
-    The addresses are laid out in ranges of their order; each range is numbered on its
-    own, from where the ranges before it end.
+    The addresses are laid out in ranges of their order, one sorted file each; a row's place
+    in its file numbers it, from where the ranges before it end. Addresses can be long, so
+    they are moved and written once. There are enough files to poll them in parallel.
     """
     spark = addresses.sparkSession
     path = new_work_dir(spark, "addresses")
+    ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Written once: another run of the same range partitioning may cut elsewhere.
-    (addresses.select("feed_id", "url", "position").repartitionByRange("position")
-              .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    (addresses.select("feed_id", "url", "position").repartitionByRange(ranges, "position")
+              .withColumn("_range", F.spark_partition_id()).sortWithinPartitions("position", "feed_id", "url")
+              .write.option("maxRecordsPerFile", 0).parquet(path))
     placed = spark.read.parquet(path)
     # One row per range.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
                     .select("_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start")))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("position", "feed_id", "url"))
-    return (placed.withColumn("_place", place).join(starts, "_range")
-                  .select((F.lit(first_payload_id - 1) + F.col("_start") + F.col("_place")).cast("bigint").alias("payload_id"),
+    return (placed.withColumn("_place", F.col("_metadata.row_index")).join(F.broadcast(starts), "_range")
+                  .select((F.lit(first_payload_id) + F.col("_start") + F.col("_place")).cast("bigint").alias("payload_id"),
                           "feed_id", "url"))
 
 
 def fetch_responses(addresses: DataFrame, timeout_s: float = 10.0, tasks: int | None = None) -> DataFrame:
-    """One landed payload row, with ``error``, per numbered address."""
-    n = tasks or addresses.sparkSession.sparkContext.defaultParallelism
-    return addresses.repartition(n).mapInPandas(_poller(timeout_s), RESPONSE_SCHEMA)
+    """One landed payload row, with ``error``, per numbered address; dealt to ``tasks`` tasks first, if given."""
+    return (addresses.repartition(tasks) if tasks else addresses).mapInPandas(_poller(timeout_s), RESPONSE_SCHEMA)
 
 
 def poll(addresses: DataFrame, landing_dir: str, run_id: str, timeout_s: float = 10.0) -> DataFrame:

@@ -44,3 +44,13 @@ def test_polls_land_one_after_the_other_and_load_their_own_events(spark, tmp_pat
     assert sorted(r["id"] for r in table.rows().collect()) == [1, 2]
     assert sorted(r["payload_id"] for r in spark.read.parquet(landing).collect()) == [1, 2, 3, 4]
     assert [(r["load_id"], r["n_alerts"]) for r in outbox.read().collect()] == [("first", 1)]
+
+
+def test_numbers_follow_positions_and_few_addresses_are_polled_in_parallel(spark):
+    rows = [(i % 3, f"data:,{i}", 99 - i) for i in range(100)]
+    found = numbered(spark.createDataFrame(rows, "feed_id long, url string, position long").repartition(5), 1000)
+    assert sorted((r.payload_id, r.url) for r in found.collect()) == [(1000 + n, f"data:,{99 - n}") for n in range(100)]
+    assert found.rdd.getNumPartitions() >= 4
+    # Addresses can be long: once in order, they are neither ranked nor dealt out again.
+    plan = fetch_responses(found)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan and "row_number" not in plan
