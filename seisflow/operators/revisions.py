@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from seisflow.sources.tables import read_feeds, read_table
 RECORD_COLUMNS = ("payload_id", "pos", "feed_id", "id", "state", "utc_time_text", "reference", "magnitude", "scale",
                   "latitude", "longitude", "depth", "unreadable", "complete", "time_pattern", "threshold")
 
+# A history puts the records of about so many bytes of bodies in order per task.
+ORDERED_BODY_BYTES = 64 << 20
+
 
 def payload_versions(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every record of the accepted payloads, with its poll time; copies of a payload repeat."""
@@ -36,6 +41,16 @@ def all_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_payloads").unionByName(read_table(spark, base_dir, "strong_payloads"))
 
 
+def ordering_tasks(payloads: DataFrame) -> int:
+    """Tasks that put the records of ``payloads`` in order, so that each holds a bounded part of them.
+
+    Records of overlapping polls compress so well that the size of a shuffle says little
+    about the memory that they take once read.
+    """
+    size = payloads.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    return max(payloads.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ORDERED_BODY_BYTES))
+
+
 def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per event, each version the feeds delivered, from when until when it held.
 
@@ -45,8 +60,10 @@ def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     that cannot be read is null.
 
     An event polled all the time is first condensed day by day, in separate tasks; only
-    the few versions of each day are then put in order per event.
+    the few versions of each day are then put in order per event. The number of tasks
+    follows the size of the bodies, so that none sorts more as the landing zone grows.
     """
+    tasks = ordering_tasks(payloads)
     recs = payload_versions(payloads, feeds).where(F.col("complete") & F.col("id").isNotNull())
     recs = (with_event_time(recs, time_patterns(feeds), strict=False)
             .select("fetched_at", "payload_id", "pos", F.to_date("fetched_at").alias("day"), "id",
@@ -55,6 +72,7 @@ def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     day = Window.partitionBy("id", "day")
     in_order = day.orderBy("fetched_at", "payload_id", "pos")
     so_far = day.orderBy("fetched_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    recs = recs.repartition(tasks, "id", "day").sortWithinPartitions("id", "day", "fetched_at", "payload_id", "pos")
     daily = (recs.withColumn("top", F.max("event.state").over(so_far)).where("NOT coalesce(event.state < top, false)")
                  .withColumn("polled", polled)
                  .withColumn("copy", F.col("polled").eqNullSafe(F.lag("polled").over(in_order)))
@@ -64,7 +82,7 @@ def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
                  .agg(F.min("polled").alias("polled"), F.min_by("event", "polled").alias("event"),
                       F.count_if(~F.col("copy")).alias("n_records")))
     event = Window.partitionBy("id").orderBy("polled")
-    versions = (daily.withColumn("top", F.max("event.state").over(event)).where("NOT coalesce(event.state < top, false)")
+    versions = (daily.repartition(tasks, "id").withColumn("top", F.max("event.state").over(event)).where("NOT coalesce(event.state < top, false)")
                      .withColumn("same", F.col("event").eqNullSafe(F.lag("event").over(event)))
                      .withColumn("version", F.count_if(~F.col("same")).over(event).cast("int"))
                      .groupBy("id", "version")

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from seisflow.operators import revisions
 from seisflow.plans.reconcile import reconcile
@@ -126,3 +127,15 @@ def test_a_value_that_returns_is_a_new_version_and_old_states_are_ignored(spark)
            for r in revisions.version_history(payloads, feeds).orderBy("version").collect()]
     assert got == [(1, 1, 6.0, 1, 3, 2), (2, 1, 5.0, 3, 4, 1), (3, 1, 6.0, 4, 5, 1), (4, 2, 6.0, 5, None, 2)]
     assert revisions.version_history(payloads.limit(0), feeds).count() == 0
+
+
+def test_histories_are_spread_over_more_tasks_as_bodies_grow(spark, monkeypatch):
+    feeds = spark.createDataFrame([(1, "a", "yyyy/MM/dd HH:mm:ss", 5.0)], "feed_id long, envelope_key string, time_pattern string, threshold double")
+    events = [{"id": n, "state": 1, "utc_time": "2024/01/01 00:00:00", "reference": "x", "magnitude": 6, "scale": "Ml",
+               "latitude": 1, "longitude": 2, "depth": 3} for n in range(400)]
+    polls = [(n, 1, 200, dt.datetime(2024, 1, 1, n), json.dumps({"a": events})) for n in range(10)]
+    payloads = spark.createDataFrame(polls, "payload_id long, feed_id long, status int, fetched_at timestamp, body string")
+    monkeypatch.setattr(revisions, "ORDERED_BODY_BYTES", sum(len(p[-1]) for p in polls) // 20, raising=False)
+    rows = revisions.version_history(payloads, feeds).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["id"], r["version"], r["n_records"]) for r in rows) == [(n, 1, 10) for n in range(400)]
+    assert len({r["task"] for r in rows}) > 15
