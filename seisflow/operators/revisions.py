@@ -42,13 +42,16 @@ def all_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ordering_tasks(payloads: DataFrame) -> int:
-    """Tasks that put the records of ``payloads`` in order, so that each holds a bounded part of them.
+    """Tasks that put the records of ``payloads`` in order, so that each holds a small part of them.
 
     Records of overlapping polls compress so well that the size of a shuffle says little
-    about the memory that they take once read.
+    about the memory that they take once read. There are no more tasks than a shuffle can
+    write to directly: for more, every parsing task would first gather all its records in memory.
     """
+    context = payloads.sparkSession.sparkContext
+    direct = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     size = payloads.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    return max(payloads.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ORDERED_BODY_BYTES))
+    return max(context.defaultParallelism, min(direct, math.ceil(size / ORDERED_BODY_BYTES)))
 
 
 def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def version_history(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
     An event polled all the time is first condensed day by day, in separate tasks; only
     the few versions of each day are then put in order per event. The number of tasks
-    follows the size of the bodies, so that none sorts more as the landing zone grows.
+    follows the size of the bodies (see ``ordering_tasks``), not that of the compressed shuffle.
     """
     tasks = ordering_tasks(payloads)
     recs = payload_versions(payloads, feeds).where(F.col("complete") & F.col("id").isNotNull())

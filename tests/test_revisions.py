@@ -139,3 +139,11 @@ def test_histories_are_spread_over_more_tasks_as_bodies_grow(spark, monkeypatch)
     rows = revisions.version_history(payloads, feeds).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r["id"], r["version"], r["n_records"]) for r in rows) == [(n, 1, 10) for n in range(400)]
     assert len({r["task"] for r in rows}) > 15
+
+
+def test_histories_take_no_more_tasks_than_a_shuffle_writes_to_directly(spark, monkeypatch):
+    payloads = spark.createDataFrame([(1, "x" * 1000)], "payload_id long, body string")
+    monkeypatch.setattr(revisions, "ORDERED_BODY_BYTES", 10)
+    assert revisions.ordering_tasks(payloads) == 100
+    monkeypatch.setattr(revisions, "ORDERED_BODY_BYTES", 1)
+    assert revisions.ordering_tasks(payloads) == 200
