@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs: event times are UTC wall times, and stored timestamps
 # are written as INT64 micros so that Parquet row-group statistics can skip data.
+# The JVM never compiles methods of more than 8,000 bytes: where the code for a whole
+# stage has one, as when records are typed and filtered at once, operators get code of their own.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

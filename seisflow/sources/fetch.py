@@ -25,6 +25,9 @@ from seisflow.sources.tables import read_table
 RESPONSE_SCHEMA = ("payload_id long, feed_id long, url string, status int, fetched_at timestamp, "
                    "body string, error string")
 
+# Responses are handed to Spark as soon as their texts hold so many characters, however many are due.
+BATCH_CHARS = 1_000_000
+
 
 def answer(url: str | None, timeout_s: float) -> tuple[int | None, str, str | None]:
     """Status, body and error text of one request; a failed one has an empty body unless the server sent one."""
@@ -37,15 +40,25 @@ def answer(url: str | None, timeout_s: float) -> tuple[int | None, str, str | No
         return None, "", f"{type(e).__name__}: {e}"
 
 
+def _responses(rows: list[tuple]) -> pd.DataFrame:
+    found = pd.DataFrame(rows, columns=["payload_id", "feed_id", "url", "status", "fetched_at", "body", "error"])
+    return found.astype({"status": "Int32", "error": "string"})
+
+
 def _poller(timeout_s: float):
     def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for addresses in batches:
+            rows, chars = [], 0
             for payload_id, feed_id, url in zip(addresses["payload_id"], addresses["feed_id"], addresses["url"]):
                 fetched = pd.Timestamp.now(tz="UTC")
                 status, body, error = answer(url, timeout_s)
-                yield pd.DataFrame({"payload_id": [payload_id], "feed_id": [feed_id], "url": [url],
-                                    "status": pd.array([status], dtype="Int32"), "fetched_at": [fetched],
-                                    "body": [body], "error": pd.array([error], dtype="string")})
+                rows.append((payload_id, feed_id, url, status, fetched, body, error))
+                chars += len(url or "") + len(body)
+                if chars >= BATCH_CHARS:
+                    yield _responses(rows)
+                    rows, chars = [], 0
+            if rows:
+                yield _responses(rows)
     return poll
 
 

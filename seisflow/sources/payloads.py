@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seisflow.config import DOUBLE_FIELDS, INTEGER_FIELDS, TEXT_FIELDS
+from seisflow.config import DOUBLE_FIELDS, FEED_FIELDS, INTEGER_FIELDS
 from seisflow.operators.sizing import broadcast_if_small
 
 # Reasons a payload is set aside, in the order they are tested.
@@ -81,10 +81,11 @@ def record_value(record: Column, key: str | Column) -> Column:
 def is_missing_value(raw: Column, key: Column) -> Column:
     """Null, absent or NaN, from the raw parsed value of ``key``.
 
-    Outside the numeric fields NaN written as text is text like any other.
+    Outside the numeric fields NaN written as text is text like any other. An ordinary
+    value is settled by the first condition, which looks it up once.
     """
     numeric = key.isin(*INTEGER_FIELDS, *DOUBLE_FIELDS)
-    return raw.isNull() | (raw == '"NaN"') | (numeric & (raw == "NaN"))
+    return F.coalesce(raw.isin('"NaN"', "NaN"), F.lit(True)) & (~raw.eqNullSafe("NaN") | numeric)
 
 
 def normalised_record(record: Column) -> Column:
@@ -163,11 +164,17 @@ def payload_keys(records: Column) -> Column:
 
 def missing_keys(record: Column, keys: Column) -> Column:
     """Keys of the payload's union that ``record`` lacks or holds as null or NaN,
-    plus utc_time when it is the empty string; sorted by byte order."""
+    plus utc_time when it is the empty string; sorted by byte order.
+
+    Records mostly hold a value for each of their payload's keys, in the same order. These
+    are told by comparing the two lists of keys; only the others have every key looked up.
+    """
+    none = F.array().cast("array<string>")
+    event_time = F.element_at(record, F.lit("utc_time"))
+    holds_all = (F.map_keys(record) == keys) & ~F.arrays_overlap(F.map_values(record), F.array(F.lit('"NaN"'), F.lit("NaN")))
     absent = F.filter(keys, lambda k: is_missing_value(F.element_at(record, k), k))
-    empty_time = F.when(F.element_at(record, F.lit("utc_time")) == F.lit(""),
-                        F.array(F.lit("utc_time"))).otherwise(F.array().cast("array<string>"))
-    return F.array_sort(F.array_union(absent, empty_time))
+    empty_time = F.when(event_time == F.lit(""), F.array(F.lit("utc_time"))).otherwise(none)
+    return F.when(holds_all & (event_time != F.lit("")), none).otherwise(F.array_sort(F.array_union(absent, empty_time)))
 
 
 def explode_records(classified: DataFrame, keep: tuple[str, ...] = ("fetched_at", "time_pattern", "threshold"),
@@ -199,40 +206,40 @@ def whole_number(text: Column) -> Column:
     return F.when(exact == F.floor(exact), exact).try_cast("bigint")
 
 
-def typed_fields(record: Column) -> dict[str, Column]:
-    """The nine known fields of a record map, typed.
+def typed_field(name: str, text: Column) -> Column:
+    """The text of one of the nine known fields as its type.
 
     Integers and doubles accept quoted numbers; NaN and non-numeric text are null.
     Text fields are kept exactly as sent.
     """
-    out: dict[str, Column] = {}
-    for f in INTEGER_FIELDS:
-        out[f] = whole_number(F.element_at(record, F.lit(f)))
-    for f in TEXT_FIELDS:
-        out[f] = record_value(record, f)
-    for f in DOUBLE_FIELDS:
-        d = record_value(record, f).try_cast("double")
-        out[f] = F.when(~F.isnan(d), d)
-    return out
+    if name in INTEGER_FIELDS:
+        return whole_number(text)
+    if name in DOUBLE_FIELDS:
+        number = text.try_cast("double")
+        return F.when(~F.isnan(number), number)
+    return text
 
 
-def unreadable_field(record: Column) -> Column:
-    """The first numeric field that holds a value which is no number of its type, or null."""
-    typed = typed_fields(record)
-    return F.coalesce(*(F.when((record_value(record, f) != "NaN") & typed[f].isNull(), F.lit(f)) for f in (*INTEGER_FIELDS, *DOUBLE_FIELDS)))
+def typed_fields(record: Column) -> dict[str, Column]:
+    """The nine known fields of a record map, typed."""
+    return {f: typed_field(f, record_value(record, f)) for f in FEED_FIELDS}
 
 
 def with_typed_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """``records`` with the typed fields, and ``unreadable`` for a load to fail on.
+    """``records`` with the typed fields, and ``unreadable`` for a load to fail on: the first
+    numeric field that holds a value which is no number of its type, or null.
 
     ``unread_id`` is the text of an id that is no number, so that records with different
     unreadable ids, or with none, are not taken for one event.
+
+    Each step refers to the columns of the one before, so every value is looked up and
+    converted once, however often it is needed.
     """
-    typed = typed_fields(F.col(record_col))
-    return records.withColumns({
-        "id": typed["id"], "state": typed["state"], "utc_time_text": typed["utc_time"],
-        "reference": typed["reference"], "magnitude": typed["magnitude"], "scale": typed["scale"],
-        "latitude": typed["latitude"], "longitude": typed["longitude"], "depth": typed["depth"],
-        "unreadable": unreadable_field(F.col(record_col)),
-        "unread_id": F.when(typed["id"].isNull(), F.nullif(record_value(F.col(record_col), "id"), F.lit("NaN"))),
-    })
+    text = {f: F.col(f"_{f}") for f in FEED_FIELDS}
+    raw = records.withColumns({f"_raw_{f}": F.element_at(record_col, F.lit(f)) for f in FEED_FIELDS})
+    texts = raw.withColumns({f"_{f}": value_text(F.col(f"_raw_{f}")) for f in FEED_FIELDS})
+    typed = texts.withColumns({"utc_time_text" if f == "utc_time" else f: typed_field(f, text[f]) for f in FEED_FIELDS})
+    unreadable = [F.when(F.col(f).isNull() & (text[f] != "NaN"), F.lit(f)) for f in (*INTEGER_FIELDS, *DOUBLE_FIELDS)]
+    return (typed.withColumns({"unreadable": F.coalesce(*unreadable),
+                               "unread_id": F.when(F.col("id").isNull(), F.nullif(text["id"], F.lit("NaN")))})
+                 .drop(*(c for f in FEED_FIELDS for c in (f"_raw_{f}", f"_{f}"))))

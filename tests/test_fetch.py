@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
+
 from seisflow.plans.poll import poll_and_load
 from seisflow.sinks.event_table import EventTable
 from seisflow.sinks.outbox import Outbox
-from seisflow.sources.fetch import fetch_responses, numbered
+from seisflow.sources.fetch import BATCH_CHARS, _poller, fetch_responses, numbered
 
 
 def test_fetch_lands_one_row_per_feed(spark, tmp_path):
@@ -54,3 +56,21 @@ def test_numbers_follow_positions_and_few_addresses_are_polled_in_parallel(spark
     # Addresses can be long: once in order, they are neither ranked nor dealt out again.
     plan = fetch_responses(found)._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobinPartitioning" not in plan and "row_number" not in plan
+
+
+def test_responses_are_handed_on_in_batches_bounded_by_their_size():
+    def batches(*bodies):
+        addresses = pd.DataFrame({"payload_id": range(len(bodies)), "feed_id": 1, "url": [f"data:,{b}" for b in bodies]})
+        return [list(found["payload_id"]) for found in _poller(1.0)(iter([addresses]))]
+
+    assert batches(*"abcdef") == [[0, 1, 2, 3, 4, 5]]
+    assert batches("a", "b" * BATCH_CHARS, "c", "d") == [[0, 1], [2, 3]]
+
+
+def test_failed_and_missing_addresses_keep_their_nulls_beside_others(spark):
+    rows = [(1, 7, "data:,x"), (2, None, "data:,y"), (3, 7, None), (4, 7, "file:///absent")]
+    found = fetch_responses(spark.createDataFrame(rows, "payload_id long, feed_id long, url string").coalesce(1)).collect()
+    assert [(r.payload_id, r.feed_id, r.url, r.status, r.body, r.error is None) for r in found] == [
+        (1, 7, "data:,x", None, "x", True), (2, None, "data:,y", None, "y", True), (3, 7, None, None, "", False),
+        (4, 7, "file:///absent", None, "", False)]
+    assert all(r.fetched_at for r in found)
